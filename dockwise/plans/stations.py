@@ -89,7 +89,7 @@ e AS (SELECT _id, try_cast(_id AS TIMESTAMP) AS ts, unnest(stations) AS s, gener
       FROM station_snapshots),
 byid AS (SELECT ts, s.id AS id, s.total_bases AS total_bases FROM e WHERE s.id IS NOT NULL
          QUALIFY row_number() OVER (PARTITION BY _id, s.id ORDER BY pos DESC) = 1),
-cap AS (SELECT id, arg_max(total_bases, ts) AS total_bases FROM byid GROUP BY id)
+cap AS (SELECT id, arg_max_null(total_bases, ts) AS total_bases FROM byid GROUP BY id)
 SELECT station_id, n_departures, cap.total_bases,
        CASE WHEN cap.total_bases > 0 THEN n_departures / cap.total_bases END AS per_base
 FROM deps LEFT JOIN cap ON cap.id = deps.station_id"""
@@ -133,9 +133,9 @@ c AS (SELECT *, CASE WHEN lag(snapshot_ts) OVER w IS NULL THEN 1
       FROM latest WINDOW w AS (PARTITION BY number ORDER BY snapshot_ts, _id)),
 v AS (SELECT *, sum(is_new) OVER (PARTITION BY number ORDER BY snapshot_ts, _id
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM c),
-g AS (SELECT number, version, min(snapshot_ts) AS valid_from, arg_min(name, snapshot_ts) AS name,
-        arg_min(total_bases, snapshot_ts) AS total_bases, arg_min(latitude, snapshot_ts) AS latitude,
-        arg_min(longitude, snapshot_ts) AS longitude, count(*)::BIGINT AS n_snapshots FROM v GROUP BY ALL)
+g AS (SELECT number, version, min(snapshot_ts) AS valid_from, arg_min_null(name, snapshot_ts) AS name,
+        arg_min_null(total_bases, snapshot_ts) AS total_bases, arg_min_null(latitude, snapshot_ts) AS latitude,
+        arg_min_null(longitude, snapshot_ts) AS longitude, count(*)::BIGINT AS n_snapshots FROM v GROUP BY ALL)
 SELECT number, valid_from, lead(valid_from) OVER (PARTITION BY number ORDER BY version) AS valid_to,
        name, total_bases, latitude, longitude, n_snapshots FROM g"""
 
@@ -151,7 +151,7 @@ def bike_availability(spark: SparkSession, root: str, tolerance: str | None = No
 
 
 BIKE_AVAILABILITY_SQL = f"""WITH {_ENTRIES},
-best AS (SELECT r.request_id, arg_max(l.snapshot_ts, l.snapshot_ts) AS snapshot_ts
+best AS (SELECT r.request_id, arg_max_null(l.snapshot_ts, l.snapshot_ts) AS snapshot_ts
          FROM availability_requests r JOIN latest l ON l.number = r.number AND l.snapshot_ts <= r.at_ts
          GROUP BY r.request_id),
 pick AS (SELECT b.request_id, b.snapshot_ts, l.dock_bikes FROM best b
