@@ -1,0 +1,45 @@
+"""Per-station state for empty-station alerts, run inside Spark's Python workers.
+
+The module is pickled by value, so executors need only pandas, not this
+package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+
+def empty_run_starts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per station number: emit an alert where a run of zero-bike entries starts.
+
+    Entries at or before the last processed snapshot time are ignored
+    (repeated or late snapshots); within a snapshot the later entry of a
+    repeated number wins.
+    """
+    frame = pd.concat(list(batches), ignore_index=True)
+    last_ts, last_bikes = state.get if state.exists else (None, None)
+    frame = frame.sort_values(["snapshot_ts", "pos"]).drop_duplicates("snapshot_ts", keep="last")
+    if last_ts is not None:
+        frame = frame[frame["snapshot_ts"] > pd.Timestamp(last_ts)]
+    if frame.empty:
+        return
+    newest = frame["snapshot_ts"].iloc[-1].to_pydatetime()
+    frame = frame[frame["dock_bikes"].notna()]
+    if frame.empty:
+        state.update((newest, last_bikes))
+        return
+    bikes = frame["dock_bikes"].astype("int64").to_numpy()
+    prior = pd.array([last_bikes, *bikes[:-1]], dtype="Int64")
+    starts = (bikes == 0) & (prior.isna() | (prior > 0)).to_numpy(dtype=bool, na_value=True)
+    state.update((newest, int(bikes[-1])))
+    if starts.any():
+        yield pd.DataFrame({"number": key[0], "start_ts": frame["snapshot_ts"].to_numpy()[starts],
+                            "n_prior_bikes": prior[starts]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
