@@ -1,9 +1,12 @@
 """Record-level selections over the trip table.
 
-The export delivers some records twice as exact copies (same ``record_id``),
-so every count here is over distinct records.  Deduplication keeps only the
-columns a caller asks for, so the shuffle on ``record_id`` stays narrow and
-the Parquet scan reads only those columns.
+The export delivers some records twice as exact copies (rows equal in
+``record_id`` are equal in every column), so every count here is over
+distinct records.  Deduplication keeps only the columns a caller asks for
+and takes the distinct rows of that narrow projection: copies hash to the
+same partition, the plan is a key-only ``HashAggregate`` (no aggregation
+buffers, whole-stage code generation) partially applied before the
+shuffle, and the Parquet scan reads only those columns.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ TRIP_COLUMNS = (
 def distinct_records(movements: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per ``record_id``, narrowed to ``columns`` (all columns when None)."""
     cols = list(dict.fromkeys(["record_id", *(columns if columns is not None else movements.columns)]))
-    return movements.select(*cols).dropDuplicates(["record_id"])
+    return movements.select(*cols).distinct()
 
 
 def in_months(df: DataFrame, months: Iterable[str] | None) -> DataFrame:

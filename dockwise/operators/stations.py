@@ -22,7 +22,7 @@ ENTRY_FIELDS = ("id", "name", "address", "latitude", "longitude", "total_bases",
 
 def snapshot_day_hour(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot with its day and time slices and wall-clock timestamp."""
-    snaps = snapshots.select("_id", "snapshot_seq").dropDuplicates(["_id"])
+    snaps = snapshots.select("_id", "snapshot_seq").distinct()
     return snaps.select(
         "_id", "snapshot_seq",
         F.substring("_id", 1, 10).alias("snapshot_day"),
@@ -76,7 +76,7 @@ def station_history(snapshots: DataFrame, number: str) -> DataFrame:
     """Every distinct snapshot narrowed to the entries of one number; a snapshot without it keeps one null row."""
     narrowed = snapshots.select(
         "_id", F.filter("stations", lambda s: s["number"] == F.lit(number)).alias("m")
-    ).dropDuplicates(["_id"])
+    ).distinct()
     rows = narrowed.select("_id", F.posexplode_outer("m").alias("p", "e"))
     return rows.select(
         "_id", (F.col("p") + 1).cast("int").alias("pos"),
@@ -113,7 +113,7 @@ def station_utilization(movements: DataFrame, snapshots: DataFrame) -> DataFrame
     The capacity side has one row per station id (bounded by the network),
     and adaptive execution turns the join into a broadcast when it is small.
     """
-    deps = (movements.select("record_id", "idunplug_station").dropDuplicates(["record_id"])
+    deps = (movements.select("record_id", "idunplug_station").distinct()
             .groupBy(F.col("idunplug_station").alias("station_id")).agg(F.count("*").alias("n_departures")))
     cap = latest_capacity_by_id(snapshots)
     out = deps.join(cap, "station_id", "left")
