@@ -5,15 +5,18 @@ hold a handful of trips, but a service code can carry a large share of all
 records, so nothing here puts a whole rider-day into one task unless its
 size is known to be small:
 
-* Questions about rider-days of exactly ``n`` trips first count trips per
-  code (partially aggregated, so a hot code costs one row per task), keep
-  the codes of size ``n`` and join the trips back; the ordered work then
-  runs on groups of ``n`` rows.
-* Leg numbers for every rider-day use a window for groups up to
-  ``hot_rows`` trips.  Larger groups are cut into blocks that follow the
-  trip order (see :func:`_block_key`); a block holds at most ``hot_rows``
-  trips of the group, per-block counts are prefix-summed over a small
-  table of blocks, and each block numbers its own rows from that offset.
+* Trips per code are counted first (partially aggregated, so a hot code
+  costs one row per task).  Codes above both ``hot_rows`` trips and a
+  small share of all trips are *hot*; there are few of them by
+  construction, so their key table is broadcast and trips are split into
+  ordinary and hot without a shuffle (:func:`split_hot`).
+* Questions about rider-days of exactly ``n`` trips drop hot codes before
+  any shuffle and run their ordered work on groups of ``n`` rows.
+* Leg numbers for every rider-day use a window for ordinary groups.  Hot
+  groups are cut into blocks that follow the trip order (see
+  :func:`_block_key`); a block holds at most ``hot_rows`` trips of the
+  group, per-block counts are prefix-summed over a small table of blocks,
+  and each block numbers its own rows from that offset.
 """
 
 from __future__ import annotations
@@ -63,31 +66,63 @@ def sizes(trips: DataFrame, by: Sequence[str]) -> DataFrame:
     return trips.groupBy(*by).agg(F.count("*").cast("int").alias("n_legs"))
 
 
-def of_size(trips: DataFrame, by: Sequence[str], n: int, order: str) -> DataFrame:
-    """Trips of groups with exactly ``n`` trips, numbered 1..n in order (``leg``)."""
-    keep = sizes(trips, by).where(F.col("n_legs") == F.lit(n))
-    members = trips.join(keep, list(by))
+# A group is hot when it holds more than this share of all trips (and more than
+# ``hot_rows``); fewer than 1 / HOT_SHARE groups can qualify.
+HOT_SHARE = 1e-5
+
+
+def split_hot(trips: DataFrame, by: Sequence[str], hot_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(group sizes, trips of ordinary groups, trips of hot groups with ``n_legs``).
+
+    Hot groups exceed both ``hot_rows`` and ``HOT_SHARE`` of all trips, so
+    there are fewer than ``1 / HOT_SHARE`` of them: their key table is
+    broadcast with a proven bound, and splitting the trips needs no
+    shuffle.  Ordinary groups are then at most that share of the data each.
+    """
+    n = sizes(trips, list(by))
+    total = n.agg(F.sum("n_legs")).scalar()
+    cap = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") * F.lit(HOT_SHARE))
+    hot = F.broadcast(n.where(F.col("n_legs") > cap))
+    return n, trips.join(hot, list(by), "left_anti"), trips.join(hot, list(by))
+
+
+def of_size(trips: DataFrame, by: Sequence[str], n: int | Sequence[int], order: str,
+            hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Trips of groups with exactly ``n`` trips (or any size in ``n``), numbered in order (``leg``).
+
+    Hot groups are larger than any size asked for, so they are dropped
+    before the shuffle; the join and window then see only ordinary groups.
+    """
+    wanted = [n] if isinstance(n, int) else list(n)
+    if max(wanted) > hot_rows:
+        raise ValueError("group sizes above hot_rows are not supported here")
+    n_all, cold, _ = split_hot(trips, by, hot_rows)
+    members = cold.join(n_all.where(F.col("n_legs").isin(wanted)), list(by))
     w = Window.partitionBy(*by).orderBy(*order_columns(order))
     return members.withColumn("leg", F.row_number().over(w).cast("int"))
 
 
 def numbered(trips: DataFrame, by: Sequence[str] = ("user_day_code",), order: str = "source",
              hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Every trip with ``leg`` (1-based position in its group) and ``n_legs``, skew-safe."""
+    """Every trip with ``leg`` (1-based position in its group) and ``n_legs``, skew-safe.
+
+    Ordinary groups form one window partition each.  Hot groups are
+    numbered per block (see :func:`_block_key`), starting from the count of
+    their earlier blocks, a prefix sum over a table with one row per block.
+    """
     by = list(by)
-    with_n = trips.join(sizes(trips, by), by)
+    n_all, cold, hot = split_hot(trips, by, hot_rows)
     w = Window.partitionBy(*by).orderBy(*order_columns(order))
-    small = with_n.where(F.col("n_legs") <= F.lit(hot_rows)).withColumn("leg", F.row_number().over(w).cast("int"))
+    small = cold.join(n_all, by).withColumn("leg", F.row_number().over(w).cast("int"))
 
-    hot = with_n.where(F.col("n_legs") > F.lit(hot_rows))
     key = _block_key(order, hot_rows)
     names = list(key)
-    hot = hot.select("*", *[c.alias(n) for n, c in key.items()])
-    blocks = hot.groupBy(*by, *names).agg(F.count("*").alias("_cnt"))
+    blocked = hot.select("*", *[c.alias(k) for k, c in key.items()])
+    blocks = blocked.groupBy(*by, *names).agg(F.count("*").alias("_cnt"))
     prior = Window.partitionBy(*by).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(*by, *names, F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))
     in_block = Window.partitionBy(*by, *names).orderBy(*order_columns(order))
-    big = (hot.join(offsets, [*by, *names])
+    big = (blocked.join(offsets, [*by, *names])
            .withColumn("leg", (F.col("_off") + F.row_number().over(in_block)).cast("int"))
            .drop(*names, "_off"))
     return small.unionByName(big)
@@ -144,8 +179,7 @@ def journey_patterns_report(movements: DataFrame, user_type: int = ANNUAL_PASS)
     trips = cohort_legs(movements, user_type)
     by = ["file_month", "user_day_code"]
     per_month = sizes(trips, by).groupBy("file_month").agg(F.count("*").alias("n_rider_days"))
-    keep = sizes(trips, by).where(F.col("n_legs").isin(2, 4))
-    members = trips.join(keep, by)
+    members = of_size(trips, by, (2, 4), "source")
     w = Window.partitionBy(*by).orderBy(*order_columns("source"))
     flagged = members.withColumn("_prev_d", F.lag("idplug_station").over(w))
     flagged = _reversal_flags(flagged, by, "source")

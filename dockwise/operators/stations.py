@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.times import snapshot_time
+from dockwise.operators.sequences import running_sum, with_previous
 
 ENTRY_FIELDS = ("id", "name", "address", "latitude", "longitude", "total_bases", "dock_bikes", "free_bases",
                 "activate", "no_available")
@@ -127,10 +128,12 @@ def _episodes(entries: DataFrame, flag) -> DataFrame:
     ``grp`` counts the unflagged entries seen so far, so every entry of one
     run shares it and the unflagged entry that ends run ``g`` is the one
     whose count is ``g + 1``; an equi-join on (number, grp) attaches it.
+    The running count is computed per (number, day) with a carry between
+    days, so the work spreads over station-days.
     """
-    w = Window.partitionBy("number").orderBy("snapshot_ts", "_id").rowsBetween(Window.unboundedPreceding, 0)
-    marked = entries.withColumn("_flag", flag).withColumn(
-        "grp", F.sum(F.when(F.col("_flag"), 0).otherwise(1)).over(w))
+    marked = entries.withColumn("_flag", flag).withColumn("_day", F.date_trunc("day", "snapshot_ts"))
+    marked = running_sum(marked, ["number"], "_day", ["snapshot_ts", "_id"],
+                         F.when(F.col("_flag"), 0).otherwise(1), "grp")
     runs = marked.where("_flag").groupBy("number", "grp").agg(
         F.min("snapshot_ts").alias("start_ts"), F.count("*").alias("n_snapshots"))
     ends = marked.where(~F.col("_flag")).select("number", (F.col("grp") - 1).alias("grp"),
@@ -152,16 +155,20 @@ def full_station_episodes(snapshots: DataFrame) -> DataFrame:
 
 
 def attribute_versions(snapshots: DataFrame) -> DataFrame:
-    """Versions of each number's published (name, total_bases, latitude, longitude) with validity intervals."""
+    """Versions of each number's published (name, total_bases, latitude, longitude) with validity intervals.
+
+    A version starts at a number's first entry and wherever an attribute
+    differs from the previous entry (null-safe, exact text).  Previous
+    entries and the running version count are computed per (number, day)
+    with carries between days (:mod:`dockwise.operators.sequences`).
+    """
     attrs = ["name", "total_bases", "latitude", "longitude"]
-    e = latest_entries(snapshots, attrs, extra=())
-    w = Window.partitionBy("number").orderBy("snapshot_ts", "_id")
-    changed = F.lit(False)
+    e = latest_entries(snapshots, attrs, extra=()).withColumn("_day", F.date_trunc("day", "snapshot_ts"))
+    e = with_previous(e, ["number"], "_day", ["snapshot_ts", "_id"], ["snapshot_ts", *attrs], prefix="_p_")
+    changed = F.col("_p_snapshot_ts").isNull()
     for a in attrs:
-        changed = changed | ~F.lag(F.col(a)).over(w).eqNullSafe(F.col(a))
-    first = F.lag(F.lit(1)).over(w).isNull()
-    marked = e.withColumn("_new", first | changed)
-    marked = marked.withColumn("version", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        changed = changed | ~F.col(f"_p_{a}").eqNullSafe(F.col(a))
+    marked = running_sum(e, ["number"], "_day", ["snapshot_ts", "_id"], changed.cast("int"), "version")
     versions = marked.groupBy("number", "version").agg(
         F.min("snapshot_ts").alias("valid_from"),
         F.min_by(F.struct(*attrs), "snapshot_ts").alias("a"),
