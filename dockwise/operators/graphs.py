@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.operators.records import distinct_records, of_user_type
-from dockwise.storage import checkpoint_root
+from dockwise.storage import materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def trip_edges(movements: DataFrame, user_type: int | None = ANNUAL_PASS) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.functions.times import unplug_instant
 from dockwise.operators.records import distinct_records, of_user_type
+from dockwise.storage import materialize
 
 HOT_ROWS = 100_000
 LEG_COLUMNS = ("record_id", "idunplug_station", "idplug_station", "travel_time", "unplug_hourTime")
@@ -206,8 +207,8 @@ def rider_day_chain_lengths(movements: DataFrame, user_type: int = ANNUAL_PASS,
     run is a prefix maximum, computed within blocks of ``hot_rows`` legs plus
     a carry from the preceding blocks, so no task holds a whole rider-day.
     """
-    legs = numbered(cohort_legs(movements, user_type), hot_rows=hot_rows).select(
-        "user_day_code", "leg", "n_legs", "idunplug_station", "idplug_station")
+    legs = materialize(numbered(cohort_legs(movements, user_type), hot_rows=hot_rows).select(
+        "user_day_code", "leg", "n_legs", "idunplug_station", "idplug_station"))
     prev = legs.select("user_day_code", (F.col("leg") + 1).alias("leg"), F.col("idplug_station").alias("_pd"))
     linked = legs.join(prev, ["user_day_code", "leg"], "left")
     starts = linked.withColumn("_start", F.when(~_eq(F.col("_pd"), F.col("idunplug_station")), F.col("leg")))

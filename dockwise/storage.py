@@ -34,3 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the checkpoint folder (reliable storage) and return the re-read frame.
+
+    Used where a result feeds several later steps or an iteration: the
+    lineage is cut, so a lost executor recomputes from the checkpoint rather
+    than from the start, and the data is computed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
