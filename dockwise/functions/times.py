@@ -34,10 +34,15 @@ def _col(c) -> Column:
 
 
 def time_text(c="unplug_hourTime") -> Column:
-    """The time text: the value itself, or the string under ``$date`` of a JSON object."""
+    """The time text: the value itself, or the string under ``$date`` of a JSON object.
+
+    Text that starts like an object but is not valid JSON is taken as it
+    is; the validity parse runs only when no ``$date`` string was found.
+    """
     c = _col(c)
-    is_object = c.rlike(r"^\s*\{") & F.get_json_object(c, "$").isNotNull()
-    return F.when(is_object, F.get_json_object(c, "$['$date']")).otherwise(c)
+    inner = F.get_json_object(c, "$['$date']")
+    fallback = F.when(F.get_json_object(c, "$").isNull(), c)
+    return F.when(c.rlike(r"^\s*\{"), F.coalesce(inner, fallback)).otherwise(c)
 
 
 def written_date(text: Column) -> Column:

@@ -16,8 +16,14 @@ from dockwise.operators.records import distinct_records
 
 
 def with_local_time(trips: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
-    """Add ``local_ts`` (TIMESTAMP_NTZ) from ``unplug_hourTime``; null when unparseable."""
-    return trips.withColumn("local_ts", local_wall_clock(unplug_instant("unplug_hourTime"), zone))
+    """Add ``local_ts`` (TIMESTAMP_NTZ) from ``unplug_hourTime``; null when unparseable.
+
+    The value comes out of a generator so that a later filter on it is not
+    pushed below with the whole parse substituted into it (which would
+    parse every record twice).
+    """
+    local = local_wall_clock(unplug_instant("unplug_hourTime"), zone)
+    return trips.select("*", F.inline(F.array(F.struct(local.alias("local_ts")))))
 
 
 def trip_date_hour(movements: DataFrame) -> DataFrame:
