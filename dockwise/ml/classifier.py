@@ -46,12 +46,13 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame, label: str = "label") -> PipelineModel:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_duration"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(trip_features(train))
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=25, regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(trip_features(train))
 
 
 def score(model: PipelineModel, trips: DataFrame) -> DataFrame:

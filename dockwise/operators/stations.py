@@ -154,16 +154,20 @@ def full_station_episodes(snapshots: DataFrame) -> DataFrame:
     return _episodes(e, F.col("dock_bikes") >= F.col("total_bases"))
 
 
-def attribute_versions(snapshots: DataFrame) -> DataFrame:
-    """Versions of each number's published (name, total_bases, latitude, longitude) with validity intervals.
+VERSION_ATTRS = ("name", "total_bases", "latitude", "longitude")
+
+
+def versions_of(entries: DataFrame) -> DataFrame:
+    """Versions from per-number entries (``number, snapshot_ts, _id``, the attributes, ``_w`` snapshots each).
 
     A version starts at a number's first entry and wherever an attribute
     differs from the previous entry (null-safe, exact text).  Previous
     entries and the running version count are computed per (number, day)
     with carries between days (:mod:`dockwise.operators.sequences`).
+    Columns: number, valid_from, valid_to, the attributes, n_snapshots, last_ts.
     """
-    attrs = ["name", "total_bases", "latitude", "longitude"]
-    e = latest_entries(snapshots, attrs, extra=()).withColumn("_day", F.date_trunc("day", "snapshot_ts"))
+    attrs = list(VERSION_ATTRS)
+    e = entries.withColumn("_day", F.date_trunc("day", "snapshot_ts"))
     e = with_previous(e, ["number"], "_day", ["snapshot_ts", "_id"], ["snapshot_ts", *attrs], prefix="_p_")
     changed = F.col("_p_snapshot_ts").isNull()
     for a in attrs:
@@ -171,11 +175,26 @@ def attribute_versions(snapshots: DataFrame) -> DataFrame:
     marked = running_sum(e, ["number"], "_day", ["snapshot_ts", "_id"], changed.cast("int"), "version")
     versions = marked.groupBy("number", "version").agg(
         F.min("snapshot_ts").alias("valid_from"),
+        F.max("snapshot_ts").alias("last_ts"),
         F.min_by(F.struct(*attrs), "snapshot_ts").alias("a"),
-        F.count("*").alias("n_snapshots"),
+        F.sum("_w").cast("bigint").alias("n_snapshots"),
     )
     wv = Window.partitionBy("number").orderBy("version")
     return versions.select(
         "number", "valid_from", F.lead("valid_from").over(wv).alias("valid_to"),
-        *[F.col(f"a.{x}").alias(x) for x in attrs], "n_snapshots",
+        *[F.col(f"a.{x}").alias(x) for x in attrs], "n_snapshots", "last_ts",
     )
+
+
+def version_entries(snapshots: DataFrame) -> DataFrame:
+    e = latest_entries(snapshots, list(VERSION_ATTRS), extra=())
+    return e.select("number", "snapshot_ts", "_id", *VERSION_ATTRS, F.lit(1).alias("_w"))
+
+
+def attribute_versions_columns() -> list[str]:
+    return ["number", "valid_from", "valid_to", *VERSION_ATTRS, "n_snapshots"]
+
+
+def attribute_versions(snapshots: DataFrame) -> DataFrame:
+    """Versions of each number's published (name, total_bases, latitude, longitude) with validity intervals."""
+    return versions_of(version_entries(snapshots)).drop("last_ts")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise import tables
-from dockwise.operators import asof, stations
+from dockwise import storage, tables
+from dockwise.operators import asof, dimension, stations
 from dockwise.operators.calendar import with_local_time
 from dockwise.operators.records import distinct_records
 from dockwise.plans._sql import DISTINCT_MOVEMENTS, LOCAL_TS
@@ -121,8 +121,14 @@ f AS (SELECT _id, number, snapshot_ts, dock_bikes >= total_bases AS flag FROM la
 {_EPISODES}"""
 
 
-def station_attribute_history(spark: SparkSession, root: str) -> DataFrame:
-    return stations.attribute_versions(tables.snapshots(spark, root))
+def station_attribute_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the versioned station dimension (``out``, or a fresh folder) and return its versions.
+
+    Later snapshots are added with :func:`dockwise.operators.dimension.append_station_snapshots`.
+    """
+    out = out or storage.fresh_path(spark, "station-dimension")
+    dimension.write_station_versions(tables.snapshots(spark, root), out)
+    return dimension.read_station_versions(spark, out).select(*stations.attribute_versions_columns())
 
 
 STATION_ATTRIBUTE_HISTORY_SQL = f"""WITH {_ENTRIES},

@@ -6,7 +6,7 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise import tables
+from dockwise import storage, tables
 from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.operators import calendar, counts, quality, records
 from dockwise.plans._sql import DISTINCT_MOVEMENTS, LOCAL_TS, TIME_TEXT, UNPLUG_INSTANT
@@ -235,10 +235,15 @@ FROM t GROUP BY file_month"""
 
 
 def dedup_movements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Report copies per month; with ``out``, also write the deduplicated table there."""
+    """Write the deduplicated trip table (one row per record_id) and report copies per export month.
+
+    The table goes to ``out`` (a fresh folder under the checkpoint area
+    when not given), partitioned by month; a rerun overwrites it with the
+    same rows.
+    """
     movements = tables.movements(spark, root)
-    if out is not None:
-        quality.deduplicated(movements).write.mode("overwrite").partitionBy("file_month").parquet(out)
+    out = out or storage.fresh_path(spark, "movements-dedup")
+    quality.deduplicated(movements).write.mode("overwrite").partitionBy("file_month").parquet(out)
     return quality.dedup_report(movements)
 
 
