@@ -80,9 +80,26 @@ def union_months(spark: SparkSession, movements: DataFrame, months: Sequence[str
 
 
 def preview_rows(movements: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` distinct records in source order (file_month, then line_no), numbered."""
+    """The first ``n`` distinct records in source order (file_month, then line_no), numbered.
+
+    Copies are identical rows, so the first ``n`` distinct records lie
+    within the first ``m`` stored rows for some ``m >= n``.  Each round takes
+    the first ``m`` rows with an ordered limit (every task keeps its own
+    ``m`` best, no shuffle of the table) and doubles ``m`` until they hold
+    ``n`` distinct records or the whole table; with few copies one round is
+    enough.
+    """
     cols = ["record_id", "line_no", "file_month", "user_type", "user_day_code", "idunplug_station",
             "idplug_station", "travel_time", "ageRange", "unplug_hourTime"]
-    first = distinct_records(movements.select(*cols), cols).orderBy("file_month", "line_no", "record_id").limit(n)
-    ordered = Window.orderBy("file_month", "line_no", "record_id")
+    order = ["file_month", "line_no", "record_id"]
+    rows = movements.select(*cols)
+    m = max(int(n), 1) * 2
+    while True:
+        head = rows.orderBy(*order).limit(m)
+        stats = head.agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records")).first()
+        if stats.records >= n or stats.rows < m:
+            break
+        m *= 2
+    first = head.distinct().orderBy(*order).limit(int(n))
+    ordered = Window.orderBy(*order)
     return first.select(F.row_number().over(ordered).cast("int").alias("ord"), *cols)

@@ -66,3 +66,12 @@ def test_time_slices_and_instant(spark):
     six = dt.datetime(2019, 6, 1, 6, 0)
     assert got == {"x0": six, "x1": six, "x2": six, "x3": six.replace(microsecond=123000), "x4": None, "x5": None,
                    "x6": six}
+
+
+def test_preview_is_exact_with_many_copies(spark):
+    rows = golden.movements_rows(copy_first=False)
+    rows = [rows[0]] * 6 + [rows[1]] * 3 + rows  # leading records delivered several times
+    df = spark.createDataFrame(rows, golden.MOVEMENT_SCHEMA)
+    got = [(r.ord, r.record_id) for r in records.preview_rows(df, 3).collect()]
+    assert got == [(1, "r000"), (2, "r001"), (3, "r002")]
+    assert records.preview_rows(df, 100).count() == 23
