@@ -87,3 +87,24 @@ def late_records_report(movements: DataFrame, zone: str = NETWORK_ZONE) -> DataF
         F.count_if(trip_month > F.col("file_month")).alias("n_later"),
         F.count_if(trip_month == F.col("file_month")).alias("n_on_time"),
     )
+
+
+def station_net_flow_by_hour(movements: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
+    """Per station and local hour of day: departures, arrivals and net gain over all days.
+
+    Shows at which hours a station tends to fill up or drain, the input to
+    planning where rebalancing trucks go.  Arrivals are placed at the
+    trip's unplug hour, as in :func:`station_flow_balance`.
+    """
+    trips = with_local_time(distinct_records(movements, ["idunplug_station", "idplug_station", "unplug_hourTime"]),
+                            zone).where(F.col("local_ts").isNotNull())
+    legs = trips.select(
+        F.hour("local_ts").cast("int").alias("hour"),
+        F.inline(F.array(
+            F.struct(F.col("idunplug_station").alias("station_id"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+            F.struct(F.col("idplug_station").alias("station_id"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+        )),
+    ).where(F.col("station_id").isNotNull())
+    out = legs.groupBy("station_id", "hour").agg(
+        F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+    return out.withColumn("net", F.col("arrivals") - F.col("departures"))

@@ -229,3 +229,20 @@ def rider_day_chain_lengths(movements: DataFrame, user_type: int = ANNUAL_PASS,
         F.max(F.struct(F.col("_len"), _eq(F.col("_last_d"), F.col("_first_o")).alias("_loop"))).alias("_b"))
     return best.select("user_day_code", "n_trips", F.col("_b._len").alias("longest_chain"),
                        F.col("_b._loop").alias("closes_loop"))
+
+
+def rider_day_durations(movements: DataFrame, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """Per rider-day of a user type: trips, seconds ridden (trips of 1 s to a day) and first and last unplug instants.
+
+    Plain partial aggregates per code, so a hot code costs one row per task.
+    """
+    trips = distinct_records(of_user_type(movements, user_type).select(
+        "record_id", "user_day_code", "travel_time", "unplug_hourTime"), ["user_day_code", "travel_time",
+                                                                           "unplug_hourTime"])
+    t = unplug_instant("unplug_hourTime")
+    return trips.groupBy("user_day_code").agg(
+        F.count("*").alias("n_trips"),
+        F.coalesce(F.sum(F.when(F.col("travel_time").between(1, 86400), F.col("travel_time"))), F.lit(0))
+        .cast("bigint").alias("riding_seconds"),
+        F.min(t).alias("first_unplug"), F.max(t).alias("last_unplug"),
+    )

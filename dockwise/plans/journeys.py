@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwise import tables
 from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.operators import journeys
-from dockwise.plans._sql import DISTINCT_MOVEMENTS
+from dockwise.plans._sql import DISTINCT_MOVEMENTS, UNPLUG_INSTANT
 
 _LEGS = f"""{DISTINCT_MOVEMENTS},
 c AS (SELECT * FROM m WHERE user_type = 1),
@@ -90,3 +90,15 @@ b AS (SELECT user_day_code, max(n_trips)::BIGINT AS n_trips, max(len)::INT AS lo
 SELECT b.user_day_code, b.n_trips, b.longest_chain,
   coalesce(bool_or(r.len = b.longest_chain AND r.ld = r.fo), false) AS closes_loop
 FROM b JOIN r USING (user_day_code) GROUP BY ALL"""
+
+
+def rider_day_durations(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    return journeys.rider_day_durations(tables.movements(spark, root), user_type)
+
+
+RIDER_DAY_DURATIONS_SQL = f"""WITH {DISTINCT_MOVEMENTS},
+t AS (SELECT user_day_code, travel_time, {UNPLUG_INSTANT} AS ts FROM m WHERE user_type = 1)
+SELECT user_day_code, count(*)::BIGINT AS n_trips,
+       coalesce(sum(CASE WHEN travel_time BETWEEN 1 AND 86400 THEN travel_time END), 0)::BIGINT AS riding_seconds,
+       min(ts) AS first_unplug, max(ts) AS last_unplug
+FROM t GROUP BY user_day_code"""

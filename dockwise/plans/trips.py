@@ -265,3 +265,16 @@ SELECT file_month, count(*)::BIGINT AS n_records,
   count_if(({UNPLUG_INSTANT}) IS NULL)::BIGINT AS n_bad_time,
   count_if(idunplug_station NOT IN (SELECT id FROM known))::BIGINT AS n_unknown_origin
 FROM m GROUP BY file_month"""
+
+
+def station_net_flow_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.station_net_flow_by_hour(tables.movements(spark, root))
+
+
+STATION_NET_FLOW_BY_HOUR_SQL = f"""WITH {DISTINCT_MOVEMENTS},
+t AS (SELECT idunplug_station, idplug_station, hour({LOCAL_TS})::INT AS hour FROM m),
+legs AS (SELECT idunplug_station AS station_id, hour, 1 AS dep, 0 AS arr FROM t WHERE hour IS NOT NULL
+         UNION ALL SELECT idplug_station, hour, 0, 1 FROM t WHERE hour IS NOT NULL AND idplug_station IS NOT NULL)
+SELECT station_id, hour, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals,
+       (sum(arr) - sum(dep))::BIGINT AS net
+FROM legs GROUP BY ALL"""
