@@ -95,22 +95,34 @@ def _dominant(counts: DataFrame, by: Sequence[str], code: str) -> DataFrame:
     return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
-def dominant_user_type(movements: DataFrame, exclude: Iterable[int] = ()) -> DataFrame:
-    """Per export month, the user type with most trips (ties to the smallest code)."""
-    trips = distinct_records(movements, ["file_month", "user_type"])
+def dominant_category(movements: DataFrame, column: str, by: Sequence[str] = ("file_month",),
+                      exclude: Iterable[int] = (), allowed: Iterable[int] | None = None,
+                      name: str | None = None) -> DataFrame:
+    """Per group of ``by``, the most frequent value of ``column`` among distinct trips (ties to the smallest).
+
+    Values in ``exclude`` are left out first; with ``allowed``, only those
+    values take part (nulls never do then).
+    """
+    name = name or column
+    trips = distinct_records(movements, [*by, column])
     ex = sorted(set(exclude))
     if ex:
-        trips = trips.where(~F.col("user_type").isin(ex) | F.col("user_type").isNull())
-    counts = trips.groupBy("file_month", "user_type").agg(F.count("*").alias("n_trips"))
-    return _dominant(counts, ["file_month"], "user_type").select("file_month", "user_type", "n_trips")
+        trips = trips.where(~F.col(column).isin(ex) | F.col(column).isNull())
+    if allowed is not None:
+        trips = trips.where(F.col(column).isin(sorted(set(allowed))))
+    counts = trips.groupBy(*by, F.col(column).alias(name)).agg(F.count("*").alias("n_trips"))
+    return _dominant(counts, list(by), name).select(*by, name, "n_trips")
+
+
+def dominant_user_type(movements: DataFrame, exclude: Iterable[int] = ()) -> DataFrame:
+    """Per export month, the user type with most trips (ties to the smallest code)."""
+    return dominant_category(movements, "user_type", exclude=exclude)
 
 
 def dominant_age_band(movements: DataFrame, exclude: Iterable[int] = (0,)) -> DataFrame:
     """Per export month, the known age band with most trips (ties to the smallest band)."""
     eligible = [b for b in AGE_BANDS if b not in set(exclude)]
-    trips = distinct_records(movements, ["file_month", "ageRange"]).where(F.col("ageRange").isin(eligible))
-    counts = trips.groupBy("file_month", F.col("ageRange").alias("age_band")).agg(F.count("*").alias("n_trips"))
-    return _dominant(counts, ["file_month"], "age_band").select("file_month", "age_band", "n_trips")
+    return dominant_category(movements, "ageRange", allowed=eligible, name="age_band")
 
 
 def label_codes(movements: DataFrame) -> DataFrame:

@@ -79,6 +79,11 @@ def union_months(spark: SparkSession, movements: DataFrame, months: Sequence[str
     return reduce(DataFrame.unionByName, frames)
 
 
+def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows of any dataset in a stated order (ties broken by the order columns given)."""
+    return df.orderBy(*order_by).limit(int(n))
+
+
 def preview_rows(movements: DataFrame, n: int) -> DataFrame:
     """The first ``n`` distinct records in source order (file_month, then line_no), numbered.
 

@@ -17,6 +17,11 @@ def _cohort(movements: DataFrame, user_type: int | None, months: Iterable[str] |
     return distinct_records(picked.select("record_id", *cols), cols)
 
 
+def route_pairs(trips: DataFrame) -> DataFrame:
+    """One directed (origin, destination) pair per trip; repeated pairs stay."""
+    return trips.select("idunplug_station", "idplug_station")
+
+
 def trips_by_origin(movements: DataFrame, user_type: int | None = ANNUAL_PASS,
                     months: Iterable[str] | None = None) -> DataFrame:
     """Distinct departures per origin station (station 0 included)."""
