@@ -103,3 +103,17 @@ def test_archives_match_plain_files(spark, export_dir, tmp_path):
     archives.ingest_archives(spark, str(zpath), out)
     assert spark.read.parquet(f"{out}/trips").count() == 23
     assert spark.read.parquet(f"{out}/snapshots").count() == 4
+
+
+def test_salted_hot_buckets_give_the_same_answers(spark, sf001):
+    from dockwise import tables
+    from dockwise.operators.calendar import with_local_time
+    from dockwise.operators.records import distinct_records
+    trips = with_local_time(distinct_records(tables.movements(spark, sf001), ["idunplug_station", "unplug_hourTime"]))
+    trips = trips.withColumnRenamed("idunplug_station", "id").drop("unplug_hourTime")
+    entries = stations.latest_entries(tables.snapshots(spark, sf001), ["dock_bikes"], key="id", extra=())
+    plain = asof.asof_latest(trips, entries, ["id"], "local_ts", "snapshot_ts", ["dock_bikes"])
+    salted = asof.asof_latest(trips, entries, ["id"], "local_ts", "snapshot_ts", ["dock_bikes"], hot_rows=2)
+    cols = ["record_id", "snapshot_ts", "dock_bikes"]
+    assert sorted(map(tuple, plain.select(*cols).collect()), key=str) == sorted(
+        map(tuple, salted.select(*cols).collect()), key=str)
