@@ -29,7 +29,8 @@ def hourly_departures(movements: DataFrame) -> DataFrame:
 
 def seasonal_median_forecast(counts: DataFrame, start: dt.datetime, hours: int = 168, weeks: int = 8) -> DataFrame:
     """Forecast ``hours`` hourly counts from ``start`` for every station seen before ``start``."""
-    start_lit = F.lit(start).cast("timestamp_ntz")
+    # Built from text: a Python datetime literal would pass through the process and session time zones.
+    start_lit = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     history = counts.where(F.col("hour_start") < start_lit)
     stations = history.select("station_id").distinct()
     targets = stations.select("station_id", F.explode(F.sequence(
