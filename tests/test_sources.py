@@ -5,7 +5,6 @@ import json
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from dockwise.operators import asof, stations
 from dockwise.sources import archives, files
