@@ -1,10 +1,11 @@
 """Live departure counts from a stream of trip records.
 
-Records can be delivered twice as exact copies.  Copies share their export
-position (file_month, line_no), so the stream is deduplicated within a
-watermark on that position: state for a record id is kept only until the
-stream has moved ``dedup_window`` lines past it, which bounds the state
-while still catching copies delivered close to the original.  Counting is
+Records can be delivered twice as exact copies, and copies always sit in
+the same export month.  The stream's event time for deduplication is
+therefore the start of the record's export month: record ids are kept in
+state until the watermark is ``dedup_window`` past their month, which
+bounds the state to about two months of ids and tolerates files arriving
+up to a month out of order (older files are dropped as late).  Counting is
 Spark's stateful aggregation in update mode; its state is one row per
 (station, hour) or per station, the size of the result itself.
 """
@@ -27,14 +28,13 @@ def movement_schema(spark: SparkSession, sample_path: str) -> StructType:
     return spark.read.parquet(sample_path).select(*TRIP_COLUMNS).schema
 
 
-def _export_position() -> F.Column:
-    """The record's export position as a timestamp (month start plus one second per line)."""
-    month = F.to_timestamp(F.col("file_month"), "yyyyMM")
-    return F.timestamp_seconds(F.unix_seconds(month) + F.col("line_no"))
+def _export_month() -> F.Column:
+    """The start of the record's export month, as the event time of deduplication."""
+    return F.to_timestamp(F.col("file_month"), "yyyyMM")
 
 
-def distinct_record_stream(records: DataFrame, dedup_window: str = "1000000 seconds") -> DataFrame:
-    return (records.withColumn("_pos", _export_position()).withWatermark("_pos", dedup_window)
+def distinct_record_stream(records: DataFrame, dedup_window: str = "45 days") -> DataFrame:
+    return (records.withColumn("_month", _export_month()).withWatermark("_month", dedup_window)
             .dropDuplicatesWithinWatermark(["record_id"]))
 
 
