@@ -44,9 +44,20 @@ def scan_trips(spark: SparkSession, paths: str | Sequence[str], strict: bool = T
     return exports.trip_records(lines, routed=False)
 
 
-def scan_snapshots(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Snapshot records from JSON Lines files (every given file is read as snapshots)."""
-    return exports.snapshot_records(read_export_files(spark, paths), routed=False)
+def scan_snapshots(spark: SparkSession, paths: str | Sequence[str], strict: bool = True) -> DataFrame:
+    """Snapshot records from JSON Lines files (every given file is read as snapshots).
+
+    ``strict`` fails on any non-blank line that is not an object with a
+    string ``_id`` and a ``stations`` array; otherwise such lines are dropped.
+    """
+    lines = read_export_files(spark, paths)
+    if strict:
+        bad = (exports.checked_snapshot_lines(lines, routed=False).where(F.col("reason").isNotNull())
+               .select("file_name", "line_no", "reason").orderBy("file_name", "line_no").limit(5).collect())
+        if bad:
+            shown = ", ".join(f"{r.file_name}:{r.line_no} {r.reason}" for r in bad)
+            raise ValueError(f"bad snapshot lines: {shown}")
+    return exports.snapshot_records(lines, routed=False)
 
 
 def scan_directory(spark: SparkSession, folder: str, kind: str, months: Iterable[str] | None = None,

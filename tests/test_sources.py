@@ -116,3 +116,12 @@ def test_salted_hot_buckets_give_the_same_answers(spark, sf001):
     cols = ["record_id", "snapshot_ts", "dock_bikes"]
     assert sorted(map(tuple, plain.select(*cols).collect()), key=str) == sorted(
         map(tuple, salted.select(*cols).collect()), key=str)
+
+
+def test_strict_snapshot_scan(spark, tmp_path):
+    path = tmp_path / "201901_stations.json"
+    # Made-up snapshot lines: one good, one without a stations array.
+    path.write_text(json.dumps(SNAPSHOT_LINES[1]) + "\n" + json.dumps({"_id": "2019-01-01T05:00:00.000001"}) + "\n")
+    with pytest.raises(ValueError, match="missing_field"):
+        files.scan_snapshots(spark, str(path))
+    assert files.scan_snapshots(spark, str(path), strict=False).count() == 1
