@@ -5,6 +5,8 @@ hold a handful of trips, but a service code can carry a large share of all
 records, so nothing here puts a whole rider-day into one task unless its
 size is known to be small:
 
+* The deduplicated trips are checkpointed once, since the size count, the
+  hot-key split and the ordered work all read them.
 * Trips per code are counted first (partially aggregated, so a hot code
   costs one row per task).  Codes above both ``hot_rows`` trips and a
   small share of all trips are *hot*; there are few of them by
@@ -97,7 +99,7 @@ def of_size(trips: DataFrame, by: Sequence[str], n: int | Sequence[int], order:
     wanted = [n] if isinstance(n, int) else list(n)
     if max(wanted) > hot_rows:
         raise ValueError("group sizes above hot_rows are not supported here")
-    n_all, cold, _ = split_hot(trips, by, hot_rows)
+    n_all, cold, _ = split_hot(materialize(trips), by, hot_rows)
     members = cold.join(n_all.where(F.col("n_legs").isin(wanted)), list(by))
     w = Window.partitionBy(*by).orderBy(*order_columns(order))
     return members.withColumn("leg", F.row_number().over(w).cast("int"))
@@ -112,7 +114,7 @@ def numbered(trips: DataFrame, by: Sequence[str] = ("user_day_code",), order: st
     their earlier blocks, a prefix sum over a table with one row per block.
     """
     by = list(by)
-    n_all, cold, hot = split_hot(trips, by, hot_rows)
+    n_all, cold, hot = split_hot(materialize(trips), by, hot_rows)
     w = Window.partitionBy(*by).orderBy(*order_columns(order))
     small = cold.join(n_all, by).withColumn("leg", F.row_number().over(w).cast("int"))
 

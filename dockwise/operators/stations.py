@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.times import snapshot_time
 from dockwise.operators.sequences import running_sum, with_previous
+from dockwise.storage import materialize
 
 ENTRY_FIELDS = ("id", "name", "address", "latitude", "longitude", "total_bases", "dock_bikes", "free_bases",
                 "activate", "no_available")
@@ -131,7 +132,7 @@ def _episodes(entries: DataFrame, flag) -> DataFrame:
     The running count is computed per (number, day) with a carry between
     days, so the work spreads over station-days.
     """
-    marked = entries.withColumn("_flag", flag).withColumn("_day", F.date_trunc("day", "snapshot_ts"))
+    marked = materialize(entries.withColumn("_flag", flag).withColumn("_day", F.date_trunc("day", "snapshot_ts")))
     marked = running_sum(marked, ["number"], "_day", ["snapshot_ts", "_id"],
                          F.when(F.col("_flag"), 0).otherwise(1), "grp")
     runs = marked.where("_flag").groupBy("number", "grp").agg(
@@ -167,7 +168,7 @@ def versions_of(entries: DataFrame) -> DataFrame:
     Columns: number, valid_from, valid_to, the attributes, n_snapshots, last_ts.
     """
     attrs = list(VERSION_ATTRS)
-    e = entries.withColumn("_day", F.date_trunc("day", "snapshot_ts"))
+    e = materialize(entries.withColumn("_day", F.date_trunc("day", "snapshot_ts")))
     e = with_previous(e, ["number"], "_day", ["snapshot_ts", "_id"], ["snapshot_ts", *attrs], prefix="_p_")
     changed = F.col("_p_snapshot_ts").isNull()
     for a in attrs:
