@@ -11,7 +11,6 @@ shuffle, and the Parquet scan reads only those columns.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,11 +71,18 @@ def unreturned_trips(movements: DataFrame) -> DataFrame:
 
 
 def union_months(spark: SparkSession, movements: DataFrame, months: Sequence[str]) -> DataFrame:
-    """``UNION ALL`` of the rows of each listed month; a month listed twice appears twice."""
+    """``UNION ALL`` of the rows of each listed month; a month listed twice appears twice.
+
+    The table is read once, filtered to the listed months (pushed into the
+    scan), and joined to the list itself, one row per listing, so a
+    repeated month repeats its rows.  The list is the caller's parameter,
+    so broadcasting it is bounded by construction.
+    """
     if not months:
         return spark.createDataFrame([], movements.schema)
-    frames = [movements.where(F.col("file_month") == F.lit(m)) for m in months]
-    return reduce(DataFrame.unionByName, frames)
+    listing = spark.createDataFrame([(m,) for m in months], "file_month string")
+    picked = movements.where(F.col("file_month").isin(sorted(set(months))))
+    return picked.join(F.broadcast(listing), "file_month").select(*movements.columns)
 
 
 def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:

@@ -60,9 +60,10 @@ def latest_entries(snapshots: DataFrame, fields: Sequence[str] = ENTRY_FIELDS, k
 
 def station_directory(snapshots: DataFrame) -> DataFrame:
     """The station dimension from the first snapshot in source order (later entry wins)."""
-    first_seq = snapshots.agg(F.min("snapshot_seq").alias("snapshot_seq"))
-    # first_seq is a single row, so broadcasting it is bounded by construction.
-    first = snapshots.join(F.broadcast(first_seq), "snapshot_seq")
+    # The smallest sequence number is read from that column alone and used as a literal,
+    # so the second read is pruned to the row groups that can hold it.
+    first_seq = snapshots.agg(F.min("snapshot_seq")).first()[0]
+    first = snapshots.where(F.col("snapshot_seq") == F.lit(first_seq))
     fields = ["id", "latitude", "longitude", "name", "total_bases"]
     rows = _exploded(first, fields).where(F.col("number").isNotNull())
     agg = rows.groupBy("number").agg(F.max_by(F.struct(*fields), "pos").alias("e"))
