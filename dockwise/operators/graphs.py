@@ -21,17 +21,21 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def trip_edges(movements: DataFrame, user_type: int | None = ANNUAL_PASS) -> DataFrame:
-    """(src, dst, weight) of distinct trips with a destination."""
-    trips = distinct_records(of_user_type(movements, user_type).where(F.col("idplug_station").isNotNull()),
-                             ["idunplug_station", "idplug_station"])
-    return trips.groupBy(F.col("idunplug_station").alias("src"), F.col("idplug_station").alias("dst")).agg(
+def route_trips(movements: DataFrame, user_type: int | None = ANNUAL_PASS) -> DataFrame:
+    """Distinct trips of a user type as (idunplug_station, idplug_station), checkpointed for reuse."""
+    return materialize(distinct_records(of_user_type(movements, user_type), ["idunplug_station", "idplug_station"]))
+
+
+def trip_edges(trips: DataFrame) -> DataFrame:
+    """(src, dst, weight) of trips with a destination."""
+    return trips.where(F.col("idplug_station").isNotNull()).groupBy(
+        F.col("idunplug_station").alias("src"), F.col("idplug_station").alias("dst")).agg(
         F.count("*").cast("double").alias("weight"))
 
 
-def station_nodes(movements: DataFrame, user_type: int | None) -> DataFrame:
-    picked = of_user_type(movements, user_type)
-    ids = picked.select(F.explode(F.array("idunplug_station", "idplug_station")).alias("station_id"))
+def station_nodes(trips: DataFrame) -> DataFrame:
+    """Every station id seen as an origin or a destination."""
+    ids = trips.select(F.explode(F.array("idunplug_station", "idplug_station")).alias("station_id"))
     return ids.where(F.col("station_id").isNotNull()).distinct()
 
 
@@ -81,8 +85,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
 def station_pagerank(movements: DataFrame, user_type: int = ANNUAL_PASS, damping: float = 0.85) -> DataFrame:
     """PageRank of stations in the trip flow graph of a user type, edges weighted by trips."""
-    return pagerank(station_nodes(movements.where(F.col("user_type") == F.lit(user_type)), None),
-                    trip_edges(movements, user_type), damping)
+    trips = route_trips(movements, user_type)
+    return pagerank(station_nodes(trips), trip_edges(trips), damping)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -110,8 +114,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100
 
 def route_graph_components(movements: DataFrame, min_trips: int = 200) -> DataFrame:
     """Connected areas of stations linked by routes with at least ``min_trips`` trips counting both directions."""
-    edges = trip_edges(movements, None)
+    trips = route_trips(movements, None)
+    edges = trip_edges(trips)
     pair = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
     links = pair.groupBy("a", "b").agg(F.sum("weight").alias("w")).where(F.col("w") >= F.lit(min_trips))
-    return connected_components(station_nodes(movements, None), links)
+    return connected_components(station_nodes(trips), links)

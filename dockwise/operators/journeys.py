@@ -91,7 +91,13 @@ def split_hot(trips: DataFrame, by: Sequence[str], hot_rows: int) -> tuple[DataF
 
 def of_size(trips: DataFrame, by: Sequence[str], n: int | Sequence[int], order: str,
             hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Trips of groups with exactly ``n`` trips (or any size in ``n``), numbered in order (``leg``).
+    """Trips of groups with exactly ``n`` trips (or any size in ``n``), numbered in order (``leg``)."""
+    return of_size_with_sizes(trips, by, n, order, hot_rows)[0]
+
+
+def of_size_with_sizes(trips: DataFrame, by: Sequence[str], n: int | Sequence[int], order: str,
+                       hot_rows: int = HOT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(numbered trips of groups of the wanted sizes, size of every group).
 
     Hot groups are larger than any size asked for, so they are dropped
     before the shuffle; the join and window then see only ordinary groups.
@@ -102,7 +108,7 @@ def of_size(trips: DataFrame, by: Sequence[str], n: int | Sequence[int], order:
     n_all, cold, _ = split_hot(materialize(trips), by, hot_rows)
     members = cold.join(n_all.where(F.col("n_legs").isin(wanted)), list(by))
     w = Window.partitionBy(*by).orderBy(*order_columns(order))
-    return members.withColumn("leg", F.row_number().over(w).cast("int"))
+    return members.withColumn("leg", F.row_number().over(w).cast("int")), n_all
 
 
 def numbered(trips: DataFrame, by: Sequence[str] = ("user_day_code",), order: str = "source",
@@ -181,8 +187,8 @@ def journey_patterns_report(movements: DataFrame, user_type: int = ANNUAL_PASS)
     """
     trips = cohort_legs(movements, user_type)
     by = ["file_month", "user_day_code"]
-    per_month = sizes(trips, by).groupBy("file_month").agg(F.count("*").alias("n_rider_days"))
-    members = of_size(trips, by, (2, 4), "source")
+    members, n_all = of_size_with_sizes(trips, by, (2, 4), "source")
+    per_month = n_all.groupBy("file_month").agg(F.count("*").alias("n_rider_days"))
     w = Window.partitionBy(*by).orderBy(*order_columns("source"))
     flagged = members.withColumn("_prev_d", F.lag("idplug_station").over(w))
     flagged = _reversal_flags(flagged, by, "source")

@@ -11,6 +11,7 @@ from dockwise import tables
 from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.ml import classifier, duration, forecast
 from dockwise.operators.records import distinct_records
+from dockwise.storage import materialize
 
 TRAIN_MONTHS = ("201901", "201902", "201903", "201904", "201905")
 TEST_MONTH = "201906"
@@ -19,7 +20,7 @@ TEST_MONTH = "201906"
 def station_demand_forecast(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2019, 6, 24),
                             hours: int = 168, weeks: int = 8) -> DataFrame:
     """Hourly departures per station for the week from ``start``, from the history before it."""
-    counts = forecast.hourly_departures(tables.movements(spark, root))
+    counts = materialize(forecast.hourly_departures(tables.movements(spark, root)))
     return forecast.seasonal_median_forecast(counts, start, hours, weeks)
 
 
@@ -32,7 +33,7 @@ def _eligible(movements: DataFrame) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted seconds for each eligible June trip, from route medians of January to May."""
-    trips = _eligible(tables.movements(spark, root))
+    trips = materialize(_eligible(tables.movements(spark, root)))
     model = duration.fit_route_medians(trips.where(F.col("file_month").isin(*TRAIN_MONTHS)))
     june = trips.where(F.col("file_month") == TEST_MONTH).drop("travel_time")
     return duration.predict_durations(model, june)
@@ -42,7 +43,7 @@ def annual_pass_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each June trip was made by an annual-pass holder, from trip attributes alone."""
     cols = ["file_month", "user_type", "idunplug_station", "idplug_station", "travel_time", "ageRange",
             "unplug_hourTime", "zip_code"]
-    trips = distinct_records(tables.movements(spark, root), cols)
+    trips = materialize(distinct_records(tables.movements(spark, root), cols))
     train = trips.where(F.col("file_month").isin(*TRAIN_MONTHS)).withColumn(
         "label", (F.col("user_type") == F.lit(ANNUAL_PASS)).cast("double"))
     model = classifier.fit_classifier(train.drop("user_type"))

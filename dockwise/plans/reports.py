@@ -17,6 +17,7 @@ from dockwise.functions.codes import AGE_BANDS, ANNUAL_PASS
 from dockwise.operators.ranking import ranked
 from dockwise.operators.records import distinct_records, in_months
 from dockwise.plans._sql import DISTINCT_MOVEMENTS
+from dockwise.storage import materialize
 
 
 def _stack(df: DataFrame, by: list[str], items: list[tuple[str, int, str]]) -> DataFrame:
@@ -61,15 +62,23 @@ FROM months CROSS JOIN (VALUES (1800), (3600)) t(s)"""
 
 def pooled_period_report(spark: SparkSession, root: str,
                          months: Iterable[str] = ("201904", "201905", "201906")) -> DataFrame:
-    """Over several months pooled: age-band histogram, annual-pass trips and the three busiest annual-pass origins."""
+    """Over several months pooled: age-band histogram, annual-pass trips and the three busiest annual-pass origins.
+
+    One aggregation per origin station carries every measure; the pooled
+    figures are sums over its (station-sized) result.
+    """
     trips = distinct_records(in_months(tables.movements(spark, root), months),
                              ["user_type", "ageRange", "idunplug_station"])
     cohort = F.col("user_type") == F.lit(ANNUAL_PASS)
-    fixed = trips.agg(*[F.count_if(F.col("ageRange") == F.lit(b)).alias(f"age{b}") for b in AGE_BANDS],
-                      F.count_if(cohort).alias("cohort"))
+    per_station = materialize(trips.groupBy("idunplug_station").agg(
+        *[F.count_if(F.col("ageRange") == F.lit(b)).alias(f"age{b}") for b in AGE_BANDS],
+        F.count_if(cohort).alias("cohort")))
+    fixed = per_station.agg(*[F.sum(f"age{b}").alias(f"age{b}") for b in AGE_BANDS],
+                            F.sum("cohort").alias("cohort"))
+    fixed = fixed.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in fixed.columns])
     items = [("age_band", b, f"age{b}") for b in AGE_BANDS] + [("cohort", ANNUAL_PASS, "cohort")]
     head = _stack(fixed, [], items).withColumn("rank", F.lit(None).cast("int"))
-    counts = trips.where(cohort).groupBy("idunplug_station").agg(F.count("*").alias("n_trips"))
+    counts = per_station.where(F.col("cohort") > 0).select("idunplug_station", F.col("cohort").alias("n_trips"))
     top = ranked(counts, [F.desc("n_trips"), F.asc("idunplug_station")], 3).select(
         F.lit("top_origin").alias("measure"), F.col("idunplug_station").alias("code"), "rank", "n_trips")
     return head.select("measure", "code", "rank", "n_trips").unionByName(top)
