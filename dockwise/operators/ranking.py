@@ -1,7 +1,7 @@
 """Top-k helpers with deterministic tie-breaking.
 
 A global top-k is planned as ``TakeOrderedAndProject`` (each task keeps its
-own k best, the driver merges k per task); a per-group top-k uses
+own k best, Spark's driver merges k per task); a per-group top-k uses
 ``row_number`` over a window, which Spark pre-filters per task with
 ``WindowGroupLimit`` before the shuffle.  Ties are broken by the listed key
 columns so results never depend on task order.
