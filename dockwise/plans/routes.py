@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockwise import tables
 from dockwise.functions.codes import ANNUAL_PASS
-from dockwise.operators import routes
+from dockwise.operators import records, routes
 from dockwise.plans._sql import DISTINCT_MOVEMENTS
 
 
@@ -120,3 +120,13 @@ ORIGIN_SHARE_BY_AGE_BAND_SQL = f"""WITH {DISTINCT_MOVEMENTS},
 c AS (SELECT ageRange AS age_band, idunplug_station, count(*)::BIGINT AS n_trips FROM m
       WHERE ageRange BETWEEN 0 AND 6 GROUP BY ALL)
 SELECT age_band, idunplug_station, n_trips, n_trips / sum(n_trips) OVER (PARTITION BY age_band) AS share FROM c"""
+
+
+def route_pairs(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """One directed (origin, destination) pair per distinct trip of a user type; repeated pairs stay."""
+    cohort = records.cohort_trips(tables.movements(spark, root), user_type)
+    return routes.route_pairs(cohort)
+
+
+ROUTE_PAIRS_SQL = f"""WITH {DISTINCT_MOVEMENTS}
+SELECT idunplug_station, idplug_station FROM m WHERE user_type = 1"""

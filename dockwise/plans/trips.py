@@ -278,3 +278,22 @@ legs AS (SELECT idunplug_station AS station_id, hour, 1 AS dep, 0 AS arr FROM t
 SELECT station_id, hour, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals,
        (sum(arr) - sum(dep))::BIGINT AS net
 FROM legs GROUP BY ALL"""
+
+
+def first_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first ``n`` stored trip rows in source order (file_month, line_no, record_id), copies included."""
+    return records.first_rows(tables.movements(spark, root), n, ["file_month", "line_no", "record_id"])
+
+
+FIRST_ROWS_SQL = """SELECT * FROM movements ORDER BY file_month, line_no, record_id LIMIT 5"""
+
+
+def dominant_category(spark: SparkSession, root: str, column: str = "idunplug_station") -> DataFrame:
+    """Per export month, the most frequent value of ``column`` among distinct trips (ties to the smallest)."""
+    return counts.dominant_category(tables.movements(spark, root), column)
+
+
+DOMINANT_CATEGORY_SQL = f"""WITH {DISTINCT_MOVEMENTS},
+c AS (SELECT file_month, idunplug_station, count(*)::BIGINT AS n_trips FROM m GROUP BY ALL)
+SELECT file_month, idunplug_station, n_trips FROM c
+QUALIFY row_number() OVER (PARTITION BY file_month ORDER BY n_trips DESC, idunplug_station) = 1"""
