@@ -125,3 +125,14 @@ def test_strict_snapshot_scan(spark, tmp_path):
     with pytest.raises(ValueError, match="missing_field"):
         files.scan_snapshots(spark, str(path))
     assert files.scan_snapshots(spark, str(path), strict=False).count() == 1
+
+
+def test_station_history_keeps_snapshots_without_the_station(spark, export_dir):
+    snaps = files.scan_snapshots(spark, str(export_dir / "201901_stations.json"))
+    h57 = sorted((r._id[11:19], r.pos, r.dock_bikes) for r in stations.station_history(snaps, "57").collect())
+    assert h57 == [("00:50:10", 1, 0), ("01:50:11", None, None), ("02:50:12", 1, 12), ("03:50:13", None, None)]
+    h5 = sorted((r._id[11:19], r.pos, r.name) for r in stations.station_history(snaps, "5").collect())
+    assert h5 == [("00:50:10", 1, "Old"), ("00:50:10", 2, "New"), ("01:50:11", None, None),
+                  ("02:50:12", None, None), ("03:50:13", None, None)]
+    assert stations.station_lookup(snaps, "1a").count() == 0
+    assert stations.station_lookup(snaps, "5").first().total_bases == 27
