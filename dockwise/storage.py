@@ -18,9 +18,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a local one only in local mode."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
