@@ -42,8 +42,10 @@ def start_hourly_departures(spark: SparkSession, source: str, schema: StructType
                             files_per_trigger: int = 1) -> StreamingQuery:
     """Keep per-(station, UTC hour) departure counts under ``out`` current as files land in ``source``."""
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    # Truncated on epoch seconds, so the hour is the UTC hour whatever the session time zone.
+    seconds = F.unix_seconds(unplug_instant("unplug_hourTime"))
     trips = distinct_record_stream(records).select(
-        "idunplug_station", F.date_trunc("hour", unplug_instant("unplug_hourTime")).alias("hour_start"))
+        "idunplug_station", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start"))
     counts = (trips.where(F.col("hour_start").isNotNull()).groupBy("idunplug_station", "hour_start")
               .agg(F.count("*").alias("n_trips")))
     return (counts.writeStream.outputMode("update")
