@@ -67,8 +67,12 @@ def unplug_instant(c="unplug_hourTime") -> Column:
 
 
 def utc_wall_clock(instant: Column) -> Column:
-    """The UTC wall clock of an instant as TIMESTAMP_NTZ, whatever the session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))
+    """The UTC wall clock of an instant as TIMESTAMP_NTZ, whatever the session zone.
+
+    Built from epoch microseconds: a cast through the session zone would be
+    ambiguous for wall clocks that the session zone repeats in autumn.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def local_wall_clock(instant: Column, zone: str = NETWORK_ZONE) -> Column:
@@ -77,5 +81,9 @@ def local_wall_clock(instant: Column, zone: str = NETWORK_ZONE) -> Column:
 
 
 def snapshot_time(c="_id") -> Column:
-    """A snapshot id (local wall clock ``yyyy-MM-ddTHH:mm:ss.SSSSSS``) as TIMESTAMP_NTZ."""
-    return F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
+    """A snapshot id (local wall clock ``yyyy-MM-ddTHH:mm:ss.SSSSSS``) as TIMESTAMP_NTZ.
+
+    Read directly as a zone-less value, so no wall clock is shifted by the
+    session zone's daylight-saving gaps.
+    """
+    return _col(c).try_cast("timestamp_ntz")
