@@ -21,7 +21,7 @@ from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.functions.times import unplug_instant
 from dockwise.operators.ranking import ranked
 from dockwise.operators.records import TRIP_COLUMNS
-from dockwise.streaming.batches import latest_per_key, read_batches, write_batch
+from dockwise.streaming.batches import latest_per_key, read_batches, trigger, write_batch
 
 
 def movement_schema(spark: SparkSession, sample_path: str) -> StructType:
@@ -39,7 +39,7 @@ def distinct_record_stream(records: DataFrame, dedup_window: str = "45 days") ->
 
 
 def start_hourly_departures(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                            files_per_trigger: int = 1) -> StreamingQuery:
+                            files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep per-(station, UTC hour) departure counts under ``out`` current as files land in ``source``."""
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     # Truncated on epoch seconds, so the hour is the UTC hour whatever the session time zone.
@@ -50,7 +50,7 @@ def start_hourly_departures(spark: SparkSession, source: str, schema: StructType
               .agg(F.count("*").alias("n_trips")))
     return (counts.writeStream.outputMode("update")
             .foreachBatch(lambda df, bid: write_batch(df, out, bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger(available_now)).start())
 
 
 HOURLY_SCHEMA = StructType([StructField("idunplug_station", IntegerType()), StructField("hour_start", TimestampType()),
@@ -64,14 +64,15 @@ def hourly_departures_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_running_origin_counts(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                                user_type: int = ANNUAL_PASS, files_per_trigger: int = 1) -> StreamingQuery:
+                                user_type: int = ANNUAL_PASS, files_per_trigger: int = 1,
+                                available_now: bool = True) -> StreamingQuery:
     """Keep per-origin departure counts of a user type under ``out`` current as files land."""
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     trips = distinct_record_stream(records).where(F.col("user_type") == F.lit(user_type))
     counts = trips.groupBy("idunplug_station").agg(F.count("*").alias("n_trips"))
     return (counts.writeStream.outputMode("update")
             .foreachBatch(lambda df, bid: write_batch(df, out, bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger(available_now)).start())
 
 
 ORIGIN_SCHEMA = StructType([StructField("idunplug_station", IntegerType()), StructField("n_trips", LongType())])

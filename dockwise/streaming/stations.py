@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from dockwise.functions.times import snapshot_time
 from dockwise.streaming import episode_state
-from dockwise.streaming.batches import latest_per_key, read_batches, write_batch
+from dockwise.streaming.batches import latest_per_key, read_batches, trigger, write_batch
 
 STATUS_FIELDS = ("id", "name", "total_bases", "dock_bikes", "activate")
 
@@ -23,7 +23,7 @@ def _entries(snapshots: DataFrame, fields) -> DataFrame:
 
 
 def start_latest_status(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                        files_per_trigger: int = 1) -> StreamingQuery:
+                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep each number's latest published status under ``out``; an older snapshot never wins."""
     snaps = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     entries = _entries(snaps, STATUS_FIELDS)
@@ -32,7 +32,7 @@ def start_latest_status(spark: SparkSession, source: str, schema: StructType, ou
         F.max_by(F.struct("snapshot_ts", *STATUS_FIELDS), order).alias("s"))
     flat = latest.select("number", "s.*")
     return (flat.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger(available_now)).start())
 
 
 STATUS_SCHEMA = StructType([
@@ -50,14 +50,14 @@ _STATE_SCHEMA = "last_ts timestamp_ntz, last_bikes int"
 
 
 def start_empty_station_alerts(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                               files_per_trigger: int = 1) -> StreamingQuery:
+                               files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Raise one alert per empty-station episode as snapshots stream in (snapshot-time order)."""
     snaps = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     entries = _entries(snaps, ["dock_bikes"])
     alerts = entries.groupBy("number").applyInPandasWithState(
         episode_state.empty_run_starts, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return (alerts.writeStream.outputMode("append").foreachBatch(lambda df, bid: write_batch(df, out, bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger(available_now)).start())
 
 
 def alerts_table(spark: SparkSession, out: str) -> DataFrame:
