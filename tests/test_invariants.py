@@ -36,3 +36,15 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
         a = sorted(map(tuple, fn(m).collect()), key=str)
         b = sorted(map(tuple, fn(shuffled).collect()), key=str)
         assert a == b
+
+
+def test_dedup_table_has_one_row_per_record_and_reruns_the_same(spark, odd, tmp_path):
+    from dockwise.plans import trips
+    out = str(tmp_path / "dedup")
+    report = {r.file_month: r for r in trips.dedup_movements(spark, odd, out=out).collect()}
+    first = sorted(map(tuple, spark.read.parquet(out).select("record_id", "line_no", "file_month").collect()))
+    trips.dedup_movements(spark, odd, out=out).collect()
+    again = sorted(map(tuple, spark.read.parquet(out).select("record_id", "line_no", "file_month").collect()))
+    assert first == again
+    assert len(first) == len({r[0] for r in first}) == sum(r.n_records for r in report.values())
+    assert sum(r.n_rows for r in report.values()) == tables.movements(spark, odd).count()
