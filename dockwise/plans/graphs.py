@@ -10,20 +10,25 @@ from dockwise.operators import graphs, sketches
 
 
 def station_pagerank(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS, damping: float = 0.85) -> DataFrame:
+    """PageRank of stations in the trip flow graph of a user type, edges weighted by trips."""
     return graphs.station_pagerank(tables.movements(spark, root), user_type, damping)
 
 
 def route_graph_components(spark: SparkSession, root: str, min_trips: int = 200) -> DataFrame:
+    """Connected areas of stations linked by routes with at least ``min_trips`` trips counting both directions."""
     return graphs.route_graph_components(tables.movements(spark, root), min_trips)
 
 
 def approx_rider_days_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct rider-day codes per origin station (HyperLogLog++, relative error ``rsd``)."""
     return sketches.approx_rider_days_by_origin(tables.movements(spark, root))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per user type, approximate duration quantiles over trips of 1 s to one day, with the exact trip count."""
     return sketches.approx_duration_quantiles(tables.movements(spark, root))
 
 
 def approx_top_routes(spark: SparkSession, root: str, phi: float = 0.002) -> DataFrame:
+    """Directed routes carrying at least ``phi`` of all trips with a destination."""
     return sketches.approx_top_routes(tables.movements(spark, root), phi)

@@ -18,6 +18,7 @@ legs AS (SELECT user_day_code, (row_number() OVER w)::INT AS leg, (count(*) OVER
 
 def rider_day_itineraries(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS,
                           hot_rows: int = journeys.HOT_ROWS) -> DataFrame:
+    """One row per leg of every rider-day of a user type, in source order."""
     return journeys.rider_day_itineraries(tables.movements(spark, root), user_type, hot_rows)
 
 
@@ -25,6 +26,7 @@ RIDER_DAY_ITINERARIES_SQL = f"WITH {_LEGS} SELECT * FROM legs"
 
 
 def rider_days_with_n_trips(spark: SparkSession, root: str, n: int = 2, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """The itinerary rows of rider-days with exactly ``n`` trips."""
     return journeys.rider_days_with_n_trips(tables.movements(spark, root), n, user_type)
 
 
@@ -33,6 +35,7 @@ RIDER_DAYS_WITH_N_TRIPS_SQL = f"WITH {_LEGS} SELECT * FROM legs WHERE n_legs = 2
 
 def chained_rider_days(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS,
                        order: str = "source") -> DataFrame:
+    """Rider-days of exactly two trips where the second starts where the first ended."""
     return journeys.chained_rider_days(tables.movements(spark, root), user_type, order)
 
 
@@ -44,6 +47,7 @@ FROM a JOIN b USING (user_day_code) WHERE b.idunplug_station = a.idplug_station"
 
 def round_trip_rider_days(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS, n: int = 4,
                           order: str = "source") -> DataFrame:
+    """Rider-days of exactly ``n`` trips with an adjacent out-and-back pair (A to B, then B to A)."""
     return journeys.round_trip_rider_days(tables.movements(spark, root), user_type, n, order)
 
 
@@ -53,6 +57,7 @@ WHERE a.n_legs = 4 AND b.idunplug_station = a.idplug_station AND b.idplug_statio
 
 
 def journey_patterns_report(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """Per export month: rider-days of the cohort, those of two chained trips and of four with a reversal."""
     return journeys.journey_patterns_report(tables.movements(spark, root), user_type)
 
 
@@ -77,6 +82,7 @@ FROM pm"""
 
 def rider_day_chain_lengths(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS,
                             hot_rows: int = journeys.HOT_ROWS) -> DataFrame:
+    """Per rider-day: trips, the longest run of chained consecutive trips and whether such a run closes a loop."""
     return journeys.rider_day_chain_lengths(tables.movements(spark, root), user_type, hot_rows)
 
 
@@ -93,6 +99,7 @@ FROM b JOIN r USING (user_day_code) GROUP BY ALL"""
 
 
 def rider_day_durations(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """Per rider-day of a user type: trips, seconds ridden and first and last unplug instants."""
     return journeys.rider_day_durations(tables.movements(spark, root), user_type)
 
 

@@ -22,6 +22,7 @@ latest AS (SELECT _id, snapshot_ts, file_month, s.number AS number, s.id AS id,
 
 
 def snapshot_day_hour(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct snapshot with its day and time slices and wall-clock timestamp."""
     return stations.snapshot_day_hour(tables.snapshots(spark, root))
 
 
@@ -30,6 +31,7 @@ SNAPSHOT_DAY_HOUR_SQL = """SELECT DISTINCT _id, snapshot_seq, substr(_id, 1, 10)
 
 
 def station_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The station dimension from the first snapshot in source order (later entry wins)."""
     return stations.station_directory(tables.snapshots(spark, root))
 
 
@@ -42,6 +44,7 @@ FROM e WHERE s.number IS NOT NULL QUALIFY row_number() OVER (PARTITION BY s.numb
 
 
 def station_lookup(spark: SparkSession, root: str, number: str = "57") -> DataFrame:
+    """The directory row of one display number (exact text), or no row."""
     return stations.station_lookup(tables.snapshots(spark, root), number)
 
 
@@ -49,6 +52,7 @@ STATION_LOOKUP_SQL = f"""SELECT * FROM ({STATION_DIRECTORY_SQL}) WHERE number =
 
 
 def station_history(spark: SparkSession, root: str, number: str = "57") -> DataFrame:
+    """Every distinct snapshot narrowed to the entries of one number; a snapshot without it keeps one null row."""
     return stations.station_history(tables.snapshots(spark, root), number)
 
 
@@ -60,6 +64,7 @@ UNION ALL SELECT _id, NULL::INT, NULL::INT, NULL::INT, NULL::VARCHAR FROM snaps
 
 
 def station_hourly_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Mean docked bikes and fill ratio per station number and hour of the snapshot's wall clock."""
     return stations.station_hourly_occupancy(tables.snapshots(spark, root))
 
 
@@ -70,6 +75,7 @@ FROM latest WHERE dock_bikes IS NOT NULL GROUP BY ALL"""
 
 
 def station_service_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per station number and export month, the share of observations with a bike available."""
     return stations.station_service_level(tables.snapshots(spark, root))
 
 
@@ -80,6 +86,7 @@ FROM latest WHERE dock_bikes IS NOT NULL GROUP BY ALL"""
 
 
 def station_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per dock for each origin station id, with the station's most recent capacity."""
     return stations.station_utilization(tables.movements(spark, root), tables.snapshots(spark, root))
 
 
@@ -96,6 +103,7 @@ FROM deps LEFT JOIN cap ON cap.id = deps.station_id"""
 
 
 def empty_station_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a station number showed no docked bike."""
     return stations.empty_station_episodes(tables.snapshots(spark, root))
 
 
@@ -112,6 +120,7 @@ f AS (SELECT _id, number, snapshot_ts, dock_bikes = 0 AS flag FROM latest WHERE
 
 
 def full_station_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a station number had no free dock (bikes at or above capacity)."""
     return stations.full_station_episodes(tables.snapshots(spark, root))
 
 

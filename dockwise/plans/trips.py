@@ -13,6 +13,7 @@ from dockwise.plans._sql import DISTINCT_MOVEMENTS, LOCAL_TS, TIME_TEXT, UNPLUG_
 
 
 def trip_count(spark: SparkSession, root: str, user_type: int | None = None) -> DataFrame:
+    """Distinct trips per export month, optionally of one user type."""
     return counts.trip_count(tables.movements(spark, root), user_type)
 
 
@@ -21,6 +22,7 @@ SELECT file_month, count(*)::BIGINT AS n_trips FROM m GROUP BY file_month"""
 
 
 def trips_by_user_type(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips per (file_month, user_type) that occurs."""
     return counts.trips_by_user_type(tables.movements(spark, root))
 
 
@@ -29,6 +31,7 @@ SELECT file_month, user_type, count(*)::BIGINT AS n_trips FROM m GROUP BY ALL"""
 
 
 def trips_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per export month, seven rows (age bands 0-6) with the trip count, zero when empty."""
     return counts.trips_by_age_band(tables.movements(spark, root))
 
 
@@ -41,6 +44,7 @@ FROM months CROSS JOIN bands"""
 
 
 def trips_by_age_band_pooled(spark: SparkSession, root: str, months: Iterable[str] | None = None) -> DataFrame:
+    """Seven rows (age bands 0-6) over the chosen months together, zero when empty."""
     return counts.trips_by_age_band_pooled(tables.movements(spark, root), months)
 
 
@@ -50,6 +54,7 @@ SELECT age_band, (SELECT count(*) FROM m WHERE m.ageRange = bands.age_band)::BIG
 
 
 def trips_per_rider_day(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """Distinct trips of each rider-day code within one user type."""
     return counts.trips_per_rider_day(tables.movements(spark, root), user_type)
 
 
@@ -59,6 +64,7 @@ SELECT user_day_code, count(*)::BIGINT AS n_trips FROM m WHERE user_type = 1 GRO
 
 def trips_over_duration(spark: SparkSession, root: str, thresholds: Sequence[int] = (1800, 3600),
                         user_type: int = ANNUAL_PASS) -> DataFrame:
+    """For each threshold, the trips of a user type lasting strictly longer; counts overlap."""
     return counts.trips_over_duration(tables.movements(spark, root), thresholds, user_type)
 
 
@@ -68,6 +74,7 @@ FROM (VALUES (1800), (3600)) v(t)"""
 
 
 def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips per (user_type, duration bucket); durations <= 0 or null count nowhere."""
     return counts.duration_histogram(tables.movements(spark, root))
 
 
@@ -80,6 +87,7 @@ FROM m WHERE travel_time > 0 GROUP BY ALL"""
 
 
 def dominant_user_type(spark: SparkSession, root: str, exclude: Iterable[int] = ()) -> DataFrame:
+    """Per export month, the user type with most trips (ties to the smallest code)."""
     return counts.dominant_user_type(tables.movements(spark, root), exclude)
 
 
@@ -90,6 +98,7 @@ QUALIFY row_number() OVER (PARTITION BY file_month ORDER BY n_trips DESC, user_t
 
 
 def dominant_age_band(spark: SparkSession, root: str, exclude: Iterable[int] = (0,)) -> DataFrame:
+    """Per export month, the known age band with most trips (ties to the smallest band)."""
     return counts.dominant_age_band(tables.movements(spark, root), exclude)
 
 
@@ -101,6 +110,7 @@ QUALIFY row_number() OVER (PARTITION BY file_month ORDER BY n_trips DESC, age_ba
 
 
 def label_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct record with readable user type and age band labels (null for unknown codes)."""
     return counts.label_codes(tables.movements(spark, root))
 
 
@@ -114,6 +124,7 @@ FROM m"""
 
 
 def monthly_rider_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rider-day codes and distinct records per (file_month, user_type)."""
     return counts.monthly_rider_days(tables.movements(spark, root))
 
 
@@ -123,6 +134,7 @@ FROM m GROUP BY ALL"""
 
 
 def cohort_trips(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """Distinct trips of one user type, with the columns route and journey questions use."""
     return records.cohort_trips(tables.movements(spark, root), user_type)
 
 
@@ -132,6 +144,7 @@ SELECT record_id, file_month, user_day_code, idunplug_station, idplug_station, t
 
 
 def age_band_trips(spark: SparkSession, root: str, band: int = 4) -> DataFrame:
+    """Distinct trips of one age band, across all user types."""
     return records.age_band_trips(tables.movements(spark, root), band)
 
 
@@ -141,6 +154,7 @@ FROM m WHERE ageRange = 4"""
 
 
 def long_trips(spark: SparkSession, root: str, seconds: int = 3600, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """Distinct trips of a user type lasting strictly longer than ``seconds``."""
     return records.long_trips(tables.movements(spark, root), seconds, user_type)
 
 
@@ -149,6 +163,7 @@ SELECT record_id, idunplug_station, idplug_station, travel_time FROM m WHERE use
 
 
 def unreturned_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips whose bike had not been docked when the export was made."""
     return records.unreturned_trips(tables.movements(spark, root))
 
 
@@ -158,6 +173,7 @@ FROM m WHERE idplug_station IS NULL"""
 
 
 def union_months(spark: SparkSession, root: str, months: Sequence[str] = ("201901", "201906", "201901")) -> DataFrame:
+    """``UNION ALL`` of the rows of each listed month; a month listed twice appears twice."""
     return records.union_months(spark, tables.movements(spark, root), list(months))
 
 
@@ -167,6 +183,7 @@ UNION ALL SELECT * FROM movements WHERE file_month = '201901'"""
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` distinct records in source order (file_month, then line_no), numbered."""
     return records.preview_rows(tables.movements(spark, root), n)
 
 
@@ -177,6 +194,7 @@ FROM m ORDER BY file_month, line_no, record_id LIMIT 10"""
 
 
 def trip_date_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct record, the date and time of day as written (offset ignored)."""
     return calendar.trip_date_hour(tables.movements(spark, root))
 
 
@@ -185,6 +203,7 @@ SELECT record_id, substr(txt, 1, 10) AS trip_date, substr(txt, 12, 8) AS trip_ho
 
 
 def trip_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct record, the unplug instant (null when the text does not qualify)."""
     return calendar.trip_timestamp(tables.movements(spark, root))
 
 
@@ -193,6 +212,7 @@ SELECT record_id, {UNPLUG_INSTANT} AS unplug_ts FROM m"""
 
 
 def daily_trips_by_user_type(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per local day and user type."""
     return calendar.daily_trips_by_user_type(tables.movements(spark, root))
 
 
@@ -201,6 +221,7 @@ SELECT CAST(lt AS DATE) AS day, user_type, count(*)::BIGINT AS n_trips FROM t WH
 
 
 def hourly_departure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per user type, local weekday (1 = Monday) and local hour."""
     return calendar.hourly_departure_profile(tables.movements(spark, root))
 
 
@@ -210,6 +231,7 @@ FROM t WHERE lt IS NOT NULL GROUP BY ALL"""
 
 
 def station_flow_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and local day: departures, arrivals and net gain."""
     return calendar.station_flow_balance(tables.movements(spark, root))
 
 
@@ -223,6 +245,7 @@ FROM legs GROUP BY ALL"""
 
 
 def late_records_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per export month, records whose local trip month is earlier, later or equal."""
     return calendar.late_records_report(tables.movements(spark, root))
 
 
@@ -253,6 +276,7 @@ SELECT file_month, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_records,
 
 
 def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per export month, counts of records with missing, impossible or unmatched values."""
     return quality.trip_quality_report(tables.movements(spark, root), tables.snapshots(spark, root))
 
 
@@ -268,6 +292,7 @@ FROM m GROUP BY file_month"""
 
 
 def station_net_flow_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and local hour of day: departures, arrivals and net gain over all days."""
     return calendar.station_net_flow_by_hour(tables.movements(spark, root))
 
 
