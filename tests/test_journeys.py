@@ -77,3 +77,9 @@ def test_time_order_blocks(spark, sf001):
     a = journeys.numbered(trips, order="time", hot_rows=5).select("record_id", "leg").collect()
     b = journeys.numbered(trips, order="time").select("record_id", "leg").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_journey_patterns_report_on_golden_trips(spark):
+    got = {r.file_month: (r.n_rider_days, r.n_chained, r.n_round_trip)
+           for r in journeys.journey_patterns_report(golden.movements(spark)).collect()}
+    assert got == {"201901": (5, 1, 1), "201906": (1, 0, 1)}
