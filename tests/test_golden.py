@@ -75,3 +75,13 @@ def test_preview_is_exact_with_many_copies(spark):
     got = [(r.ord, r.record_id) for r in records.preview_rows(df, 3).collect()]
     assert got == [(1, "r000"), (2, "r001"), (3, "r002")]
     assert records.preview_rows(df, 100).count() == 23
+
+
+def test_pooled_report_on_golden_january(spark, tmp_path):
+    from dockwise.plans import reports
+    root = str(tmp_path / "tables")
+    golden.movements(spark).write.parquet(f"{root}/movements.parquet")
+    rows = {(r.measure, r.code): (r.rank, r.n_trips) for r in reports.pooled_period_report(spark, root, months=["201901"]).collect()}
+    assert [rows[("age_band", b)][1] for b in range(7)] == [8, 1, 0, 3, 4, 2, 1]
+    assert rows[("cohort", 1)] == (None, 15)
+    assert sorted((v[0], k[1], v[1]) for k, v in rows.items() if k[0] == "top_origin") == [(1, 5, 5), (2, 2, 3), (3, 57, 3)]
