@@ -13,34 +13,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.codes import ANNUAL_PASS
+from dockwise.operators.components import connected_components
 from dockwise.operators.records import distinct_records, of_user_type
 from dockwise.storage import materialize
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    return materialize(df)
+def route_weights(movements: DataFrame, user_type: int | None = ANNUAL_PASS) -> DataFrame:
+    """Distinct trips of a user type per (src, dst), trips without a destination included.
 
-
-def route_trips(movements: DataFrame, user_type: int | None = ANNUAL_PASS) -> DataFrame:
-    """Distinct trips of a user type as (idunplug_station, idplug_station), checkpointed for reuse."""
-    return materialize(distinct_records(of_user_type(movements, user_type), ["idunplug_station", "idplug_station"]))
-
-
-def trip_edges(trips: DataFrame) -> DataFrame:
-    """(src, dst, weight) of trips with a destination."""
-    return trips.where(F.col("idplug_station").isNotNull()).groupBy(
+    Only these counts are checkpointed for reuse: at most one row per pair of stations.
+    """
+    trips = distinct_records(of_user_type(movements, user_type), ["idunplug_station", "idplug_station"])
+    return materialize(trips.groupBy(
         F.col("idunplug_station").alias("src"), F.col("idplug_station").alias("dst")).agg(
-        F.count("*").cast("double").alias("weight"))
+        F.count("*").cast("double").alias("weight")))
 
 
-def station_nodes(trips: DataFrame) -> DataFrame:
+def station_nodes(routes: DataFrame) -> DataFrame:
     """Every station id seen as an origin or a destination."""
-    ids = trips.select(F.explode(F.array("idunplug_station", "idplug_station")).alias("station_id"))
+    ids = routes.select(F.explode(F.array("src", "dst")).alias("station_id"))
     return ids.where(F.col("station_id").isNotNull()).distinct()
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-             max_iter: int = 300, steps_per_cut: int = 10) -> DataFrame:
+             steps_per_cut: int = 10) -> DataFrame:
     """Weighted PageRank by power iteration.
 
     Each node passes ``damping`` of its rank to its successors in proportion
@@ -54,12 +50,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ``steps_per_cut`` steps, each block ending in a checkpoint.
     """
     n = nodes.count()
+    if n == 0:
+        return nodes.select("station_id", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
-    ranks = _cut(nodes.select("station_id", F.lit(1.0 / n).alias("rank")))
+    links = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
+    ranks = materialize(nodes.select("station_id", F.lit(1.0 / n).alias("rank")))
     everyone = Window.partitionBy()
-    done = 0
-    while done < max_iter:
+    while True:
         start = ranks
         for _ in range(steps_per_cut):
             joined = ranks.join(links, ranks["station_id"] == links["src"], "left")
@@ -74,49 +71,25 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 F.col("id").alias("station_id"),
                 (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + F.sum("dg").over(everyone) / F.lit(n)))
                 .alias("rank"))
-        ranks = _cut(ranks)
-        done += steps_per_cut
+        ranks = materialize(ranks)
         moved = (ranks.join(start.withColumnRenamed("rank", "_old"), "station_id")
                  .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0])
         if moved is None or moved < tol:
-            break
-    return ranks
+            return ranks
 
 
 def station_pagerank(movements: DataFrame, user_type: int = ANNUAL_PASS, damping: float = 0.85) -> DataFrame:
     """PageRank of stations in the trip flow graph of a user type, edges weighted by trips."""
-    trips = route_trips(movements, user_type)
-    return pagerank(station_nodes(trips), trip_edges(trips), damping)
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the smallest node id of its component (min-label propagation).
-
-    ``links`` holds undirected pairs (a, b).  Each round a node takes the
-    smallest label among itself and its neighbours; rounds stop when no
-    label changes, after at most the graph's diameter.
-    """
-    both = _cut(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = _cut(nodes.select(F.col("station_id"), F.col("station_id").alias("component")))
-    for _ in range(max_iter):
-        offers = both.join(labels.withColumnRenamed("station_id", "b"), "b").groupBy(
-            F.col("a").alias("station_id")).agg(F.min("component").alias("_offer"))
-        new = labels.join(offers, "station_id", "left").select(
-            "station_id", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"))
-        new = _cut(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("station_id", "component")
-        if changed == 0:
-            break
-    return labels
+    routes = route_weights(movements, user_type)
+    return pagerank(station_nodes(routes), routes.where(F.col("dst").isNotNull()), damping)
 
 
 def route_graph_components(movements: DataFrame, min_trips: int = 200) -> DataFrame:
     """Connected areas of stations linked by routes with at least ``min_trips`` trips counting both directions."""
-    trips = route_trips(movements, None)
-    edges = trip_edges(trips)
-    pair = edges.where(F.col("src") != F.col("dst")).select(
+    routes = route_weights(movements, None)
+    pair = routes.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
     links = pair.groupBy("a", "b").agg(F.sum("weight").alias("w")).where(F.col("w") >= F.lit(min_trips))
-    return connected_components(station_nodes(trips), links)
+    found = connected_components(links).withColumnRenamed("node", "station_id")
+    return station_nodes(routes).join(found, "station_id", "left").select(
+        "station_id", F.coalesce("component", "station_id").alias("component"))

@@ -49,3 +49,16 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint folder and return the table read back.
+
+    For results that several later steps read: columnar, compressed, and with
+    known sizes for the optimizer.  The files stay until the checkpoint
+    folder is cleared.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
