@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm import exact_dedup, mixing, packing, simhash
+from dockwise.llm import exact_dedup, licenses, mixing, packing, quality, simhash, toxicity, vector_search
+from dockwise.llm import line_dedup as lines
+from dockwise.llm.labelled import held_out
 from dockwise.storage import write_table
 from dockwise.tables import read_table
 
@@ -40,3 +42,38 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat, three in a row, in an earlier place."""
+    return lines.without_repeated_lines(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity; a third of the ids is held out of training."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.fit(docs, read_table(spark, root, "labels"))
+    return _predictions(toxicity.toxicity_scores(docs, model), 0.7)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality; a third of the ids is held out of training."""
+    docs = read_table(spark, root, "documents")
+    network = quality.fit(docs, read_table(spark, root, "labels"))
+    return _predictions(quality.quality_scores(docs, network), 0.5)
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best inner products of every vector whose id is divisible by 100 with all other vectors."""
+    vectors = write_table(vector_search.integer_vectors(read_table(spark, root, "embeddings")), "vectors")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.license_scan(read_table(spark, root, "documents"))
