@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm import exact_dedup, licenses, mixing, packing, quality, simhash, toxicity, vector_search
+from dockwise.llm import exact_dedup, licenses, mixing, packing, passages, quality, simhash, toxicity, vector_search
 from dockwise.llm import line_dedup as lines
 from dockwise.llm.labelled import held_out
 from dockwise.storage import write_table
@@ -77,3 +77,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.license_scan(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur anywhere else."""
+    found = passages.without_repeated_passages(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
