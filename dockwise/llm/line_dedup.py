@@ -37,7 +37,9 @@ def repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
     """(doc, removed): the line positions, from 1, that later windows cover in each document."""
     windows = write_table(line_windows(docs, lines), "line-windows")
     place = F.struct("doc", "position")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Written out, so that adaptive execution can split the join at a window that very many documents have.
+    first = write_table(windows.groupBy("window").agg(
+        F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-windows")
     later = windows.join(first, "window").where(place != F.col("first"))
     return later.groupBy("doc").agg(F.collect_set("position").alias("starts")).select("doc", F.array_distinct(F.flatten(
         F.transform("starts", lambda p: F.sequence(p, p + (lines - 1))))).alias("removed"))

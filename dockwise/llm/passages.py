@@ -257,9 +257,10 @@ def _repeats_in_shards(cuts: DataFrame, length: int) -> DataFrame:
 def repeated_spans(rows: DataFrame, packed: DataFrame, length: int = LENGTH, piece: int = PIECE) -> DataFrame:
     """(d1, d2, start, end): byte ranges of each document that repeated strings cover; ranges may overlap."""
     every = write_table(_find_stretches(rows, length, piece), "stretches")
-    shared = every.groupBy("key").agg(F.count("*").alias("uses"), F.min("content").alias("low"),
-                                      F.max("content").alias("high")).where("uses > 1")
-    shared = write_table(every.join(shared.select("key", (F.col("low") != F.col("high")).alias("mixed")), "key"), "shared")
+    # Written out, so that adaptive execution can split the join at a key that very many stretches have.
+    keys = write_table(every.groupBy("key").agg(F.count("*").alias("uses"), (F.min("content") != F.max("content")).alias(
+        "mixed")).where("uses > 1").drop("uses"), "shared-keys")
+    shared = write_table(every.join(keys, "key"), "shared")
     contents = write_table(shared.groupBy("key", "content", "mixed").agg(
         F.count("*").alias("uses"), F.min(F.struct("d1", "d2", "first", "n")).alias("one")), "contents")
     whole = shared.join(contents.where("uses > 1").select("key", "content"), ["key", "content"]).select(

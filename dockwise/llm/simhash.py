@@ -124,8 +124,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     found = connected_components(near_links(distinct.select("fingerprint"), max_bits))
     linked = write_table(found.withColumnRenamed("node", "fingerprint"), "print-components")
     smallest = distinct.join(linked, "fingerprint").groupBy("component").agg(F.min("first_id").alias("group_id"))
-    groups = distinct.join(linked.join(smallest, "component"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
+    # Written out, so that adaptive execution can split the join at a fingerprint that very many copies share.
+    groups = write_table(distinct.join(linked.join(smallest, "component"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")), "print-groups")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
