@@ -103,8 +103,7 @@ def of_size_with_sizes(trips: DataFrame, by: Sequence[str], n: int | Sequence[in
     before the shuffle; the join and window then see only ordinary groups.
     """
     wanted = [n] if isinstance(n, int) else list(n)
-    if max(wanted) > hot_rows:
-        raise ValueError("group sizes above hot_rows are not supported here")
+    hot_rows = max(hot_rows, *wanted)
     n_all, cold, _ = split_hot(materialize(trips), by, hot_rows)
     members = cold.join(n_all.where(F.col("n_legs").isin(wanted)), list(by))
     w = Window.partitionBy(*by).orderBy(*order_columns(order))

@@ -1,11 +1,9 @@
 """Live departure counts from a stream of trip records.
 
-Records can be delivered twice as exact copies, and copies always sit in
-the same export month.  The stream's event time for deduplication is
-therefore the start of the record's export month: record ids are kept in
-state until the watermark is ``dedup_window`` past their month, which
-bounds the state to about two months of ids and tolerates files arriving
-up to a month out of order (older files are dropped as late).  Counting is
+Records can be delivered twice as exact copies, and months can arrive in any
+order.  Record ids are therefore kept in state for good, about 24 bytes each:
+no record is ever dropped as late.  For long-running streams the RocksDB state
+store keeps them on disk, outside the heap.  Counting is
 Spark's stateful aggregation in update mode; its state is one row per
 (station, hour) or per station, the size of the result itself.
 """
@@ -28,14 +26,9 @@ def movement_schema(spark: SparkSession, sample_path: str) -> StructType:
     return spark.read.parquet(sample_path).select(*TRIP_COLUMNS).schema
 
 
-def _export_month() -> F.Column:
-    """The start of the record's export month, as the event time of deduplication."""
-    return F.to_timestamp(F.col("file_month"), "yyyyMM")
-
-
-def distinct_record_stream(records: DataFrame, dedup_window: str = "45 days") -> DataFrame:
-    return (records.withColumn("_month", _export_month()).withWatermark("_month", dedup_window)
-            .dropDuplicatesWithinWatermark(["record_id"]))
+def distinct_record_stream(records: DataFrame) -> DataFrame:
+    """Each record once, whenever its copies arrive."""
+    return records.dropDuplicates(["record_id"])
 
 
 def start_hourly_departures(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
