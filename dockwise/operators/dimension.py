@@ -2,11 +2,16 @@
 
 Layout under a folder:
 
-* ``closed/`` holds versions that have ended (``valid_to`` set).  Rows are
-  only ever appended here.
+* ``closed/generation=<g>/`` holds the versions that ended in generation
+  ``g`` (``valid_to`` set).
 * ``open/generation=<g>/`` holds, for generation ``g``, the current version
   of every number (``valid_to`` null) with the time of its last snapshot.
-  Each append writes the next generation; readers use the highest one.
+  Each append writes the next generation; readers use the highest one and
+  the closed versions up to it.
+
+The open versions are written last, so they complete a generation.  After a
+stop in between, the next run writes the same generation again and replaces
+what was left of it.  Starting anew in a folder replaces the whole table.
 
 Appending later snapshots reads only the open generation and the new
 snapshots: a version still current may continue (its snapshot count grows
@@ -32,10 +37,12 @@ def _generations(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def _write(versions: DataFrame, folder: str, generation: int) -> None:
-    versions = materialize(versions)
-    versions.where(F.col("valid_to").isNotNull()).drop("last_ts").write.mode("append").parquet(f"{folder}/closed")
-    (versions.where(F.col("valid_to").isNull()).withColumn("generation", F.lit(generation))
-     .write.mode("append").partitionBy("generation").parquet(f"{folder}/open"))
+    versions = materialize(versions.withColumn("generation", F.lit(generation)))
+    ended = F.col("valid_to").isNotNull()
+    replaced = "dynamic" if generation else "static"
+    for part, name in ((versions.where(ended).drop("last_ts"), "closed"), (versions.where(~ended), "open")):
+        part.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("generation").parquet(
+            f"{folder}/{name}")
 
 
 def write_station_versions(snapshots: DataFrame, folder: str) -> None:
@@ -70,5 +77,8 @@ def read_station_versions(spark: SparkSession, folder: str) -> DataFrame:
     generations = spark.read.parquet(f"{folder}/open")
     last = generations.agg(F.max("generation")).first()[0]
     open_now = generations.where(F.col("generation") == F.lit(last)).drop("generation", "last_ts")
-    closed = spark.read.parquet(f"{folder}/closed")
+    try:
+        closed = spark.read.parquet(f"{folder}/closed").where(F.col("generation") <= F.lit(last)).drop("generation")
+    except AnalysisException:  # no version has ended yet
+        return open_now
     return closed.unionByName(open_now)

@@ -17,7 +17,18 @@ def test_appends_match_one_pass(spark, odd, tmp_path):
     dimension.append_station_snapshots(spark, folder, snaps.where(F.col("snapshot_seq") >= cut2))
     # Appending never rewrites closed versions, it only adds to them.
     assert spark.read.parquet(f"{folder}/closed").count() >= closed_before
+    # A run that stopped before its open versions were written leaves closed ones that nobody reads.
+    spark.read.parquet(f"{folder}/closed").where("generation = 1").drop("generation").write.parquet(
+        f"{folder}/closed/generation=3")
     got = dimension.read_station_versions(spark, folder)
     want = stations.attribute_versions(snaps)
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_starting_again_replaces_the_table(spark, odd, tmp_path):
+    folder = str(tmp_path / "dimension")
+    snaps = tables.snapshots(spark, odd)
+    for _ in range(2):
+        dimension.write_station_versions(snaps, folder)
+        assert dimension.read_station_versions(spark, folder).count() == stations.attribute_versions(snaps).count()
