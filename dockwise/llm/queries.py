@@ -35,7 +35,9 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1 in turn and holds 150% of all words."""
     docs = read_table(spark, root, "documents")
-    return mixing.source_mix(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), ["doc_id"])
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.source_mix(sizes, ["doc_id"]).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
