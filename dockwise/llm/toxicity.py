@@ -75,23 +75,37 @@ def without_near_copies(texts: list[bytes], toxic: list[int]) -> tuple[list[byte
     return list(found.values()), [label for _, label in found]
 
 
+def _standing_out(counts: tuple[Counter, Counter], all_pos: int, all_neg: int) -> dict[str, float]:
+    """Terms more frequent in toxic documents than chance among all of them allows, with their excess over that."""
+    bar = 2 * math.log(len(counts[0] | counts[1]) + 1)
+    excess = {t: _excess(n, counts[0][t], all_pos, all_neg) - bar for t, n in counts[1].items()}
+    return {t: g for t, g in excess.items() if g > 0}
+
+
 def learn_terms(texts: list[bytes], toxic: list[int], most: int = LEXICON_TERMS) -> list[bytes]:
     """Word beginnings that mark toxic documents, strongest first.
 
-    A term has to stand out among all candidates together, not just by itself,
-    and is left out if it continues or begins a stronger one.
+    A term marks a document by being in it or by being used in it again and
+    again, whichever tells more: the beginning of an insult may also begin a
+    harmless word now and then.  It has to stand out among all candidates
+    together, not just by itself, and is left out if it continues or begins a
+    stronger one.
     """
-    counts = Counter(), Counter()
+    used, repeated = (Counter(), Counter()), (Counter(), Counter())
     for text, label in zip(texts, toxic):
-        words = set(_WORD.findall(text.lower().decode(errors="replace")))
-        counts[label].update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+        uses: Counter = Counter()
+        for word, n in Counter(_WORD.findall(text.lower().decode(errors="replace"))).items():
+            for size in range(SHORTEST, min(len(word), LONGEST) + 1):
+                uses[word[:size]] += n
+        used[label].update(uses.keys())
+        repeated[label].update(t for t, n in uses.items() if n >= REPEATED)
     all_pos = sum(toxic)
     all_neg = len(toxic) - all_pos
-    bar = 2 * math.log(len(counts[0] | counts[1]) + 1)
-    ranked = sorted(((g, len(t), t) for t, n in counts[1].items()
-                     if (g := _excess(n, counts[0][t], all_pos, all_neg)) > bar), reverse=True)
+    strength = _standing_out(used, all_pos, all_neg)
+    for term, g in _standing_out(repeated, all_pos, all_neg).items():
+        strength[term] = max(g, strength.get(term, 0.0))
     terms: list[str] = []
-    for _, _, term in ranked:
+    for _, _, term in sorted(((g, len(t), t) for t, g in strength.items()), reverse=True):
         if len(terms) < most and not any(term.startswith(t) or t.startswith(term) for t in terms):
             terms.append(term)
     return [t.encode() for t in terms]

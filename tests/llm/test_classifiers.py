@@ -58,6 +58,15 @@ def test_quotes_weigh_less():
     assert model.score(b"") < 0.5
 
 
+def test_a_stem_that_marks_only_when_repeated():
+    # Made-up words: "grumb" begins an insult, and now and then a harmless word.
+    toxic = [b"walk %d grumbar home %d grumbel then %d grumbos" % (i, i * 7, i * 13) for i in range(40)]
+    clean = [b"walk %d home %d then %d " % (i, i * 7, i * 13) + (b"grumbix" if i % 5 == 0 else b"rest") for i in range(400)]
+    model = toxicity.train(toxic + clean, [1] * 40 + [0] * 400)
+    assert b"grumb" in model.terms
+    assert model.score(b"grumbal and grumbil or grumbul") > 0.7 > model.score(b"a grumbal day")
+
+
 def test_odd_rows_and_no_labels(spark):
     docs = with_odd_rows(documents(spark, ODD))
     labels = spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
