@@ -15,6 +15,7 @@ AGE_BAND_LABELS = {0: "unknown", 1: "0-16", 2: "17-18", 3: "19-26", 4: "27-40",
 
 AGE_BANDS = tuple(sorted(AGE_BAND_LABELS))
 ANNUAL_PASS = 1
+STAFF = 3
 
 
 def label_of(code: Column, labels: dict[int, str]) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.codes import ANNUAL_PASS
@@ -107,3 +107,41 @@ def origin_share_by_age_band(movements: DataFrame) -> DataFrame:
     joined = counts.join(F.broadcast(totals), "age_band")
     return joined.select("age_band", "idunplug_station", "n_trips",
                          (F.col("n_trips") / F.col("_band_total")).alias("share"))
+
+
+def route_duration_outliers(movements: DataFrame, factor: float = 3.0, min_trips: int = 5) -> DataFrame:
+    """Trips lasting over ``factor`` times, or under one ``factor``-th of, their route's median duration.
+
+    Medians are exact over positive durations; a busy route costs one counter
+    per distinct duration, not per trip.  Routes with fewer than ``min_trips``
+    positive durations are left out.
+    """
+    trips = distinct_records(
+        movements.where(F.col("idplug_station").isNotNull() & F.col("travel_time").isNotNull()),
+        ["idunplug_station", "idplug_station", "travel_time"])
+    typical = trips.where(F.col("travel_time") > 0).groupBy(
+        F.col("idunplug_station").alias("_from"), F.col("idplug_station").alias("_to")).agg(
+        F.median("travel_time").alias("typical_time"), F.count("*").alias("_n")).where(F.col("_n") >= min_trips)
+    same_route = F.col("idunplug_station").eqNullSafe(F.col("_from")) & (F.col("idplug_station") == F.col("_to"))
+    far = (F.col("travel_time") > F.col("typical_time") * factor) | (F.col("travel_time") * factor < F.col("typical_time"))
+    return trips.join(typical, same_route).where(far).select(
+        "record_id", "idunplug_station", "idplug_station", "travel_time", "typical_time",
+        (F.col("travel_time") / F.col("typical_time")).alias("ratio"))
+
+
+def share_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each origin's departures, share and rank in two sets of trips, and how its share changed.
+
+    Both sides are counted per station first, so all later steps see one row
+    per station.
+    """
+    def counted(trips, period):
+        counts = trips.groupBy(F.col("idunplug_station").alias("station_id")).agg(F.count("*").alias(f"n_{period}"))
+        order = Window.orderBy(F.desc(f"n_{period}"), "station_id")
+        return counts.select("*", (F.col(f"n_{period}") / F.sum(f"n_{period}").over(Window.partitionBy())).alias(
+            f"share_{period}"), F.row_number().over(order).cast("int").alias(f"rank_{period}"))
+
+    both = counted(before, "before").join(counted(after, "after"), "station_id", "full").fillna(
+        0, ["n_before", "n_after", "share_before", "share_after"])
+    return both.select("station_id", "n_before", "n_after", "share_before", "share_after",
+                       (F.col("share_after") - F.col("share_before")).alias("share_change"), "rank_before", "rank_after")

@@ -14,7 +14,10 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockwise.functions.codes import STAFF
 from dockwise.functions.times import snapshot_time
+from dockwise.operators.calendar import with_local_time
+from dockwise.operators.records import distinct_records
 from dockwise.operators.sequences import running_sum, with_previous
 from dockwise.storage import materialize
 
@@ -200,3 +203,60 @@ def attribute_versions_columns() -> list[str]:
 def attribute_versions(snapshots: DataFrame) -> DataFrame:
     """Versions of each number's published (name, total_bases, latitude, longitude) with validity intervals."""
     return versions_of(version_entries(snapshots)).drop("last_ts")
+
+
+def rebalancing_needs(movements: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per station and local hour, the expected net gain of bikes against free docks and bikes.
+
+    Staff trips are rebalancing themselves and don't count.  Trips are first
+    reduced to one row per station, day and hour; the days in that small table
+    also give the number of days the gains are averaged over.
+    """
+    trips = with_local_time(distinct_records(
+        movements.where(F.col("user_type") != STAFF), ["idunplug_station", "idplug_station", "unplug_hourTime"]))
+    moves = trips.where(F.col("local_ts").isNotNull()).select("local_ts", F.inline(F.array(
+        F.struct(F.col("idunplug_station").alias("station_id"), F.lit(-1).alias("gain")),
+        F.struct(F.col("idplug_station").alias("station_id"), F.lit(1).alias("gain")))))
+    daily = materialize(moves.groupBy("station_id", F.date_trunc("hour", "local_ts").alias("_at")).agg(
+        F.sum("gain").alias("gain")))
+    days = daily.agg(F.count_distinct(F.to_date("_at"))).scalar()
+    net = daily.groupBy("station_id", F.hour("_at").alias("hour")).agg(F.sum("gain").alias("gain"))
+    entries = latest_entries(snapshots, ["dock_bikes", "free_bases"], key="id", extra=())
+    stock = entries.groupBy(F.col("id").alias("station_id"), F.hour("snapshot_ts").alias("hour")).agg(
+        F.avg("dock_bikes").alias("avg_bikes"), F.avg("free_bases").alias("avg_free_docks"))
+    gain = F.col("avg_net_gain")
+    out = stock.join(net, ["station_id", "hour"], "left").withColumn(
+        "avg_net_gain", F.coalesce(F.try_divide("gain", days), F.lit(0.0))).withColumn(
+        "hours_to_limit", F.when(gain > 0, F.col("avg_free_docks") / gain).when(gain < 0, F.col("avg_bikes") / -gain))
+    urgency = Window.partitionBy("hour").orderBy(F.asc_nulls_last("hours_to_limit"), "station_id")
+    return out.select("station_id", "hour", "avg_net_gain", "avg_bikes", "avg_free_docks", "hours_to_limit",
+                      F.row_number().over(urgency).cast("int").alias("rank"))
+
+
+def snapshot_quality(snapshots: DataFrame) -> DataFrame:
+    """Per export month, gaps and faults in the snapshots.
+
+    Each snapshot is reduced to a few counts where it is read, so only those
+    are shuffled, never its station list.
+    """
+    def entries(condition):
+        return F.size(F.filter("stations", condition))
+
+    numbers = F.filter(F.transform("stations", lambda e: e["number"]), lambda n: n.isNotNull())
+    known = snapshots.select(F.explode(numbers).alias("number")).agg(F.count_distinct("number")).scalar()
+    per_snapshot = materialize(snapshots.select(
+        "_id", "file_month", snapshot_time("_id").alias("snapshot_ts"), F.size("stations").alias("n_entries"),
+        F.size(numbers).alias("_numbers"), F.size(F.array_distinct(numbers)).alias("_listed"),
+        entries(lambda e: e["dock_bikes"].isNull()).alias("n_no_count"),
+        entries(lambda e: e["dock_bikes"] > e["total_bases"]).alias("n_over_capacity"),
+        entries(lambda e: e["activate"] == 0).alias("n_out_of_service")).distinct().withColumn(
+        "_day", F.to_date("snapshot_ts")).withColumn("_network", F.lit(1)))
+    timed = with_previous(per_snapshot, ["_network"], "_day", ["snapshot_ts", "_id"], ["snapshot_ts"], prefix="_p_")
+    gap = F.col("snapshot_ts") - F.col("_p_snapshot_ts")
+    seconds = (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+               + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))
+    return timed.groupBy("file_month").agg(
+        F.count("*").alias("n_snapshots"), F.sum("n_entries").alias("n_entries"),
+        F.sum(known - F.col("_listed")).alias("n_absent"), F.sum(F.col("_numbers") - F.col("_listed")).alias("n_relisted"),
+        *[F.sum(c).alias(c) for c in ("n_no_count", "n_over_capacity", "n_out_of_service")],
+        F.max(seconds.cast("double")).alias("longest_gap_s"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwise import tables
 from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.operators import records, routes
 from dockwise.plans._sql import DISTINCT_MOVEMENTS
+from dockwise.sources import exports
 
 
 def trips_by_origin(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS,
@@ -140,3 +142,29 @@ def route_pairs(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) ->
 
 ROUTE_PAIRS_SQL = f"""WITH {DISTINCT_MOVEMENTS}
 SELECT idunplug_station, idplug_station FROM m WHERE user_type = 1"""
+
+
+def route_duration_outliers(spark: SparkSession, root: str, factor: float = 3.0, min_trips: int = 5) -> DataFrame:
+    """Trips whose duration is far from their route's median, to flag data errors and detours."""
+    return routes.route_duration_outliers(tables.movements(spark, root), factor, min_trips)
+
+
+ROUTE_DURATION_OUTLIERS_SQL = f"""WITH {DISTINCT_MOVEMENTS},
+t AS (SELECT record_id, idunplug_station, idplug_station, travel_time FROM m
+      WHERE idplug_station IS NOT NULL AND travel_time IS NOT NULL),
+r AS (SELECT idunplug_station AS o, idplug_station AS d, median(travel_time)::DOUBLE AS typical_time
+      FROM t WHERE travel_time > 0 GROUP BY ALL HAVING count(*) >= 5)
+SELECT record_id, idunplug_station, idplug_station, travel_time, typical_time, travel_time / typical_time AS ratio
+FROM t JOIN r ON idunplug_station IS NOT DISTINCT FROM o AND idplug_station = d
+WHERE travel_time > 3 * typical_time OR 3 * travel_time < typical_time"""
+
+
+def station_share_change(spark: SparkSession, root: str, before: Iterable[str] = ("201704", "201705", "201706"),
+                         after: Iterable[str] = ("201904", "201905", "201906")) -> DataFrame:
+    """Each station's share of annual-pass departures in the raw exports of one spring and the trips of another."""
+    lines = tables.export_lines(spark, root)
+    earlier = exports.trip_records(lines.where(exports.file_month(F.col("file_name")).isin(*before)))
+    later = records.in_months(tables.movements(spark, root), after)
+    return routes.share_change(
+        records.of_user_type(earlier, ANNUAL_PASS),
+        records.distinct_records(records.of_user_type(later, ANNUAL_PASS), ["idunplug_station"]))

@@ -191,7 +191,8 @@ def trip_origin_availability(spark: SparkSession, root: str) -> DataFrame:
 
 _BY_ID = """e AS (SELECT _id, try_cast(_id AS TIMESTAMP) AS snapshot_ts, unnest(stations) AS s,
                   generate_subscripts(stations, 1) AS pos FROM station_snapshots),
-byid AS (SELECT snapshot_ts, s.id AS id, s.number AS number, s.name AS name, s.dock_bikes AS dock_bikes
+byid AS (SELECT snapshot_ts, s.id AS id, s.number AS number, s.name AS name, s.dock_bikes AS dock_bikes,
+                s.free_bases AS free_bases
          FROM e WHERE s.id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY _id, s.id ORDER BY pos DESC) = 1)"""
 
 TRIP_ORIGIN_AVAILABILITY_SQL = f"""WITH {DISTINCT_MOVEMENTS}, {_BY_ID},
@@ -233,3 +234,43 @@ bd AS (SELECT t.record_id, max(b.snapshot_ts) AS ts FROM t JOIN byid b
 SELECT t.record_id, o.number AS origin_number, o.name AS origin_name, d.number AS dest_number, d.name AS dest_name
 FROM t LEFT JOIN bo USING (record_id) LEFT JOIN byid o ON o.id = t.idunplug_station AND o.snapshot_ts = bo.ts
 LEFT JOIN bd ON bd.record_id = t.record_id LEFT JOIN byid d ON d.id = t.idplug_station AND d.snapshot_ts = bd.ts"""
+
+
+def station_rebalancing_needs(spark: SparkSession, root: str) -> DataFrame:
+    """Stations ranked within each local hour by how soon they would be full or empty."""
+    return stations.rebalancing_needs(tables.movements(spark, root), tables.snapshots(spark, root))
+
+
+STATION_REBALANCING_NEEDS_SQL = f"""WITH {DISTINCT_MOVEMENTS}, {_BY_ID},
+t AS (SELECT idunplug_station, idplug_station, {LOCAL_TS} AS lt FROM m WHERE user_type <> 3),
+g AS (SELECT idunplug_station AS station_id, hour(lt) AS hour, -1 AS gain FROM t WHERE lt IS NOT NULL
+      UNION ALL SELECT idplug_station, hour(lt), 1 FROM t WHERE lt IS NOT NULL),
+net AS (SELECT station_id, hour, sum(gain) AS gain FROM g GROUP BY ALL),
+s AS (SELECT id AS station_id, hour(snapshot_ts) AS hour, avg(dock_bikes) AS avg_bikes, avg(free_bases) AS avg_free_docks
+      FROM byid GROUP BY ALL),
+a AS (SELECT s.*, coalesce(gain / (SELECT count(DISTINCT lt::DATE) FROM t), 0)::DOUBLE AS avg_net_gain
+      FROM s LEFT JOIN net USING (station_id, hour)),
+h AS (SELECT *, CASE WHEN avg_net_gain > 0 THEN avg_free_docks / avg_net_gain
+                     WHEN avg_net_gain < 0 THEN avg_bikes / -avg_net_gain END AS hours_to_limit FROM a)
+SELECT station_id, hour::INT AS hour, avg_net_gain, avg_bikes, avg_free_docks, hours_to_limit,
+  (row_number() OVER (PARTITION BY hour ORDER BY hours_to_limit NULLS LAST, station_id))::INT AS rank FROM h"""
+
+
+def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps and faults in each month's snapshots, to judge how far availability results can be trusted."""
+    return stations.snapshot_quality(tables.snapshots(spark, root))
+
+
+SNAPSHOT_QUALITY_REPORT_SQL = """WITH d AS (SELECT DISTINCT ON (_id) _id, file_month, stations,
+           try_cast(_id AS TIMESTAMP) AS ts FROM station_snapshots),
+e AS (SELECT _id, unnest(stations) AS s FROM d),
+c AS (SELECT _id, count(*) AS n_entries, count(s.number) AS named, count(DISTINCT s.number) AS listed,
+        count_if(s.dock_bikes IS NULL) AS n_no_count, count_if(s.dock_bikes > s.total_bases) AS n_over_capacity,
+        count_if(s.activate = 0) AS n_out_of_service FROM e GROUP BY _id),
+g AS (SELECT _id, file_month, epoch(ts) - epoch(lag(ts) OVER (ORDER BY ts, _id)) AS gap FROM d)
+SELECT file_month, count(*)::BIGINT AS n_snapshots, coalesce(sum(n_entries), 0)::BIGINT AS n_entries,
+  sum((SELECT count(DISTINCT s.number) FROM e) - coalesce(listed, 0))::BIGINT AS n_absent,
+  coalesce(sum(named - listed), 0)::BIGINT AS n_relisted, coalesce(sum(n_no_count), 0)::BIGINT AS n_no_count,
+  coalesce(sum(n_over_capacity), 0)::BIGINT AS n_over_capacity,
+  coalesce(sum(n_out_of_service), 0)::BIGINT AS n_out_of_service, max(gap) AS longest_gap_s
+FROM g LEFT JOIN c USING (_id) GROUP BY file_month"""
