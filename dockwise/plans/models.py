@@ -18,7 +18,7 @@ TEST_MONTH = "201906"
 
 
 def station_demand_forecast(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2019, 6, 24),
-                            hours: int = 168, weeks: int = 8) -> DataFrame:
+                            hours: int = 168, weeks: int | None = None) -> DataFrame:
     """Hourly departures per station for the week from ``start``, from the history before it."""
     counts = materialize(forecast.hourly_departures(tables.movements(spark, root)))
     return forecast.seasonal_median_forecast(counts, start, hours, weeks)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from dockwise.functions.times import snapshot_time
-from dockwise.streaming import episode_state
+from dockwise.operators.sequences import with_previous
+from dockwise.storage import materialize
 from dockwise.streaming.batches import latest_per_key, read_batches, trigger, write_batch
 
 STATUS_FIELDS = ("id", "name", "total_bases", "dock_bikes", "activate")
@@ -45,23 +45,33 @@ def latest_status_table(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(read_batches(spark, out, STATUS_SCHEMA), ["number"], ["snapshot_ts"])
 
 
-ALERT_SCHEMA = "number string, start_ts timestamp_ntz, n_prior_bikes int"
-_STATE_SCHEMA = "last_ts timestamp_ntz, last_bikes int"
+OBSERVATION_SCHEMA = StructType([
+    StructField("snapshot_ts", TimestampNTZType()), StructField("pos", IntegerType()),
+    StructField("number", StringType()), StructField("dock_bikes", IntegerType())])
 
 
 def start_empty_station_alerts(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                                files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Raise one alert per empty-station episode as snapshots stream in (snapshot-time order)."""
+    """Store each station's bike counts under ``out`` as snapshots stream in, in any order.
+
+    :func:`alerts_table` reads the alerts from them.  The stream itself keeps
+    no state, so a late snapshot counts like any other.
+    """
     snaps = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    entries = _entries(snaps, ["dock_bikes"])
-    alerts = entries.groupBy("number").applyInPandasWithState(
-        episode_state.empty_run_starts, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (alerts.writeStream.outputMode("append").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+    return (_entries(snaps, ["dock_bikes"]).writeStream.outputMode("append")
+            .foreachBatch(lambda df, bid: write_batch(df, out, bid))
             .option("checkpointLocation", checkpoint).trigger(**trigger(available_now)).start())
 
 
 def alerts_table(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, out, StructType([StructField("number", StringType()),
-                                                 StructField("start_ts", TimestampNTZType()),
-                                                 StructField("n_prior_bikes", IntegerType())]))
-    return rows.dropDuplicates(["number", "start_ts"]).select("number", "start_ts", "n_prior_bikes")
+    """One alert per run of snapshots without a bike, with the bikes the station had before.
+
+    A snapshot that arrives late can add an alert or move one to an earlier time.
+    """
+    seen = read_batches(spark, out, OBSERVATION_SCHEMA).groupBy("number", "snapshot_ts").agg(
+        F.max_by("dock_bikes", "pos").alias("dock_bikes")).where(F.col("dock_bikes").isNotNull())
+    daily = materialize(seen.withColumn("_day", F.to_date("snapshot_ts")))
+    found = with_previous(daily, ["number"], "_day", ["snapshot_ts"], ["dock_bikes"], prefix="_p_")
+    before = F.col("_p_dock_bikes")
+    return found.where((F.col("dock_bikes") == 0) & (before.isNull() | (before > 0))).select(
+        "number", F.col("snapshot_ts").alias("start_ts"), before.alias("n_prior_bikes"))
