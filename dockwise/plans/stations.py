@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,17 +178,30 @@ SELECT r.request_id, r.number, r.at_ts, p.snapshot_ts, p.dock_bikes, p.dock_bike
 FROM availability_requests r LEFT JOIN pick p USING (request_id)"""
 
 
-def _trips_local(spark: SparkSession, root: str, cols) -> DataFrame:
-    trips = distinct_records(tables.movements(spark, root), [*cols, "unplug_hourTime"])
-    return with_local_time(trips).drop("unplug_hourTime")
+def _published_before(movements: DataFrame, snapshots: DataFrame, ends: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """What each station's latest snapshot said before each time at which a trip used it.
+
+    One row per distinct (id, local_ts) of the trips' ``ends``.  Unplug times
+    are whole hours, so there are at most stations x hours of them, however
+    many trips there are.
+    """
+    used = movements.select(*ends, "unplug_hourTime").distinct()
+    pairs = with_local_time(used).select("local_ts", F.explode(F.array(*ends)).alias("id"))
+    asked = pairs.where(F.col("id").isNotNull() & F.col("local_ts").isNotNull()).distinct()
+    entries = stations.latest_entries(snapshots, values, key="id", extra=())
+    return asof.asof_latest(asked, entries, ["id"], "local_ts", "snapshot_ts", values)
+
+
+def _trips_local(movements: DataFrame, ends: Sequence[str]) -> DataFrame:
+    return with_local_time(distinct_records(movements, [*ends, "unplug_hourTime"])).drop("unplug_hourTime")
 
 
 def trip_origin_availability(spark: SparkSession, root: str) -> DataFrame:
     """For each trip, the bikes its origin showed in the latest snapshot at or before the trip's local time."""
-    trips = _trips_local(spark, root, ["idunplug_station"]).withColumnRenamed("idunplug_station", "id")
-    entries = stations.latest_entries(tables.snapshots(spark, root), ["dock_bikes"], key="id", extra=())
-    found = asof.asof_latest(trips, entries, ["id"], "local_ts", "snapshot_ts", ["dock_bikes"])
-    return found.select("record_id", "snapshot_ts", "dock_bikes")
+    movements = tables.movements(spark, root)
+    found = _published_before(movements, tables.snapshots(spark, root), ["idunplug_station"], ["dock_bikes"])
+    trips = _trips_local(movements, ["idunplug_station"]).withColumnRenamed("idunplug_station", "id")
+    return trips.join(found, ["id", "local_ts"], "left").select("record_id", "snapshot_ts", "dock_bikes")
 
 
 _BY_ID = """e AS (SELECT _id, try_cast(_id AS TIMESTAMP) AS snapshot_ts, unnest(stations) AS s,
@@ -204,25 +219,16 @@ LEFT JOIN byid b ON b.id = t.idunplug_station AND b.snapshot_ts = best.snapshot_
 
 
 def trips_with_station_names(spark: SparkSession, root: str) -> DataFrame:
-    """Origin and destination numbers and names as published in the latest snapshot before each trip.
-
-    Both ends are looked up in one as-of pass: each trip contributes an
-    origin row and a destination row keyed by station id, and a final
-    aggregation by record folds the two answers back into one row.
-    """
-    trips = _trips_local(spark, root, ["idunplug_station", "idplug_station"])
-    ends = trips.select("record_id", "local_ts", F.inline(F.array(
-        F.struct(F.lit("o").alias("end"), F.col("idunplug_station").alias("id")),
-        F.struct(F.lit("d").alias("end"), F.col("idplug_station").alias("id")),
-    )))
-    entries = stations.latest_entries(tables.snapshots(spark, root), ["number", "name"], key="id", extra=())
-    found = asof.asof_latest(ends, entries, ["id"], "local_ts", "snapshot_ts", ["number", "name"])
-    return found.groupBy("record_id").agg(
-        F.max(F.when(F.col("end") == "o", F.col("number"))).alias("origin_number"),
-        F.max(F.when(F.col("end") == "o", F.col("name"))).alias("origin_name"),
-        F.max(F.when(F.col("end") == "d", F.col("number"))).alias("dest_number"),
-        F.max(F.when(F.col("end") == "d", F.col("name"))).alias("dest_name"),
-    )
+    """Origin and destination numbers and names as published in the latest snapshot before each trip."""
+    movements = tables.movements(spark, root)
+    ends = {"origin": "idunplug_station", "dest": "idplug_station"}
+    found = storage.materialize(_published_before(
+        movements, tables.snapshots(spark, root), list(ends.values()), ["number", "name"]).drop("snapshot_ts"))
+    trips = _trips_local(movements, list(ends.values()))
+    for end, station in ends.items():
+        trips = trips.join(found.select(F.col("id").alias(station), "local_ts", F.col("number").alias(f"{end}_number"),
+                                        F.col("name").alias(f"{end}_name")), [station, "local_ts"], "left")
+    return trips.select("record_id", "origin_number", "origin_name", "dest_number", "dest_name")
 
 
 TRIPS_WITH_STATION_NAMES_SQL = f"""WITH {DISTINCT_MOVEMENTS}, {_BY_ID},
