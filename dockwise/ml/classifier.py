@@ -1,6 +1,6 @@
 """Annual-pass likelihood of a trip from its attributes (Spark ML logistic regression).
 
-Features: origin and destination station, rider age band, the written
+Features: origin and destination station, rider age band, the local
 hour of day and weekday of the unplug time, duration (log and bands) and
 the shape of the postal code.  Categorical values unseen in training fall
 into their own bucket.
@@ -15,14 +15,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.functions.times import time_text, written_date
+from dockwise.operators.calendar import with_local_time
 
 CATEGORICAL = ("origin", "dest", "age", "hour", "weekday", "zip_shape", "duration_band")
 
 
 def trip_features(trips: DataFrame) -> DataFrame:
     """Model inputs from the trip attributes only (never user type, code or record id)."""
-    text = time_text("unplug_hourTime")
     zip_code = F.trim(F.col("zip_code"))
     zip_shape = (F.when(zip_code.isNull(), "null").when(zip_code == "", "empty")
                  .when(zip_code.rlike(r"^28\d{3}$"), F.concat(F.lit("z"), zip_code))
@@ -31,14 +30,13 @@ def trip_features(trips: DataFrame) -> DataFrame:
     band = (F.when(tt.isNull(), "none").when(tt <= 0, "nonpos").when(tt < 300, "a").when(tt < 600, "b")
             .when(tt < 900, "c").when(tt < 1200, "d").when(tt < 1800, "e").when(tt < 3600, "f")
             .when(tt <= 86400, "g").otherwise("h"))
-    day = F.try_to_date(written_date(text))
-    return trips.select(
+    return with_local_time(trips).select(
         "*",
         F.coalesce(F.col("idunplug_station").cast("string"), F.lit("none")).alias("origin"),
         F.coalesce(F.col("idplug_station").cast("string"), F.lit("none")).alias("dest"),
         F.coalesce(F.col("ageRange").cast("string"), F.lit("none")).alias("age"),
-        F.coalesce(F.substring(text, 12, 2), F.lit("none")).alias("hour"),
-        F.coalesce(F.dayofweek(day).cast("string"), F.lit("none")).alias("weekday"),
+        F.coalesce(F.hour("local_ts").cast("string"), F.lit("none")).alias("hour"),
+        F.coalesce(F.dayofweek("local_ts").cast("string"), F.lit("none")).alias("weekday"),
         zip_shape.alias("zip_shape"),
         band.alias("duration_band"),
         F.log1p(F.greatest(F.coalesce(tt, F.lit(0)), F.lit(0)).cast("double")).alias("log_duration"),

@@ -25,9 +25,7 @@ def station_demand_forecast(spark: SparkSession, root: str, start: dt.datetime =
 
 
 def _eligible(movements: DataFrame) -> DataFrame:
-    cols = ["file_month", "user_type", "idunplug_station", "idplug_station", "travel_time", "ageRange",
-            "unplug_hourTime", "zip_code"]
-    trips = distinct_records(movements, cols)
+    trips = distinct_records(movements, ["file_month", "idunplug_station", "idplug_station", "travel_time"])
     return trips.where(F.col("travel_time").between(1, 86400) & F.col("idplug_station").isNotNull())
 
 
