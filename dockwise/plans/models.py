@@ -25,14 +25,15 @@ def station_demand_forecast(spark: SparkSession, root: str, start: dt.datetime =
 
 
 def _eligible(movements: DataFrame) -> DataFrame:
-    trips = distinct_records(movements, ["file_month", "idunplug_station", "idplug_station", "travel_time"])
+    trips = distinct_records(movements, ["file_month", "idunplug_station", "idplug_station", "travel_time", "user_type",
+                                         "ageRange", "unplug_hourTime"])
     return trips.where(F.col("travel_time").between(1, 86400) & F.col("idplug_station").isNotNull())
 
 
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted seconds for each eligible June trip, from route medians of January to May."""
+    """Predicted seconds for each eligible June trip, learned from January to May."""
     trips = materialize(_eligible(tables.movements(spark, root)))
-    model = duration.fit_route_medians(trips.where(F.col("file_month").isin(*TRAIN_MONTHS)))
+    model = duration.fit_durations(trips.where(F.col("file_month").isin(*TRAIN_MONTHS)))
     june = trips.where(F.col("file_month") == TEST_MONTH).drop("travel_time")
     return duration.predict_durations(model, june)
 
