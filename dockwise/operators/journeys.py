@@ -37,16 +37,23 @@ HOT_ROWS = 100_000
 LEG_COLUMNS = ("record_id", "idunplug_station", "idplug_station", "travel_time", "unplug_hourTime")
 
 
-def cohort_legs(movements: DataFrame, user_type: int | None = ANNUAL_PASS, order: str = "source") -> DataFrame:
-    """Distinct trips of a user type with the columns needed to order and chain them.
+STATIONS = ("idunplug_station", "idplug_station")
+
+
+def cohort_legs(movements: DataFrame, user_type: int | None = ANNUAL_PASS, order: str = "source",
+                columns: Sequence[str] = STATIONS) -> DataFrame:
+    """Distinct trips of a user type with ``columns`` and those needed to order them.
 
     ``order`` is 'source' (file_month, then line_no) or 'time' (unplug
     instant with unparseable times last, then source order).
     """
-    cols = ["file_month", "line_no", "user_day_code", *LEG_COLUMNS[1:]]
-    trips = distinct_records(of_user_type(movements, user_type).select("record_id", *cols), cols)
-    if order == "time":
+    by_time = order == "time"
+    cols = list(dict.fromkeys(["file_month", "line_no", "user_day_code", *columns, *["unplug_hourTime"] * by_time]))
+    trips = distinct_records(of_user_type(movements, user_type), cols)
+    if by_time:
         trips = trips.withColumn("_t", unplug_instant("unplug_hourTime"))
+        if "unplug_hourTime" not in columns:
+            trips = trips.drop("unplug_hourTime")
     elif order != "source":
         raise ValueError(f"order must be 'source' or 'time', not {order!r}")
     return trips
@@ -138,13 +145,13 @@ def numbered(trips: DataFrame, by: Sequence[str] = ("user_day_code",), order: st
 
 def rider_day_itineraries(movements: DataFrame, user_type: int = ANNUAL_PASS, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per leg of every rider-day of a user type, in source order."""
-    legs = numbered(cohort_legs(movements, user_type), order="source", hot_rows=hot_rows)
+    legs = numbered(cohort_legs(movements, user_type, columns=LEG_COLUMNS), order="source", hot_rows=hot_rows)
     return legs.select("user_day_code", "leg", "n_legs", *LEG_COLUMNS)
 
 
 def rider_days_with_n_trips(movements: DataFrame, n: int = 2, user_type: int = ANNUAL_PASS) -> DataFrame:
     """The itinerary rows of rider-days with exactly ``n`` trips."""
-    legs = of_size(cohort_legs(movements, user_type), ["user_day_code"], n, "source")
+    legs = of_size(cohort_legs(movements, user_type, columns=LEG_COLUMNS), ["user_day_code"], n, "source")
     return legs.select("user_day_code", "leg", "n_legs", *LEG_COLUMNS)
 
 
