@@ -87,3 +87,15 @@ def snapshot_time(c="_id") -> Column:
     session zone's daylight-saving gaps.
     """
     return _col(c).try_cast("timestamp_ntz")
+
+
+def interval_seconds(gap: Column) -> Column:
+    """Length in seconds of a difference between two timestamps."""
+    return (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+            + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap)).cast("double")
+
+
+def clock_hour(ts) -> Column:
+    """The full hour of a wall-clock timestamp, in any session time zone."""
+    ts = _col(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.codes import STAFF
-from dockwise.functions.times import snapshot_time
+from dockwise.functions.times import interval_seconds, snapshot_time
 from dockwise.operators.calendar import with_local_time
 from dockwise.operators.records import distinct_records
 from dockwise.operators.sequences import running_sum, with_previous
@@ -127,29 +127,29 @@ def station_utilization(movements: DataFrame, snapshots: DataFrame) -> DataFrame
     return out.select("station_id", "n_departures", "total_bases", per_base.alias("per_base"))
 
 
-def _episodes(entries: DataFrame, flag) -> DataFrame:
-    """Maximal runs of consecutive flagged entries per number, ordered by snapshot time.
+def _episodes(entries: DataFrame, flag, key: str = "number") -> DataFrame:
+    """Maximal runs of consecutive flagged entries per station key, ordered by snapshot time.
 
     ``grp`` counts the unflagged entries seen so far, so every entry of one
     run shares it and the unflagged entry that ends run ``g`` is the one
-    whose count is ``g + 1``; an equi-join on (number, grp) attaches it.
-    The running count is computed per (number, day) with a carry between
+    whose count is ``g + 1``; an equi-join on (key, grp) attaches it.
+    The running count is computed per (key, day) with a carry between
     days, so the work spreads over station-days.
     """
     marked = materialize(entries.withColumn("_flag", flag).withColumn("_day", F.date_trunc("day", "snapshot_ts")))
-    marked = running_sum(marked, ["number"], "_day", ["snapshot_ts", "_id"],
+    marked = running_sum(marked, [key], "_day", ["snapshot_ts", "_id"],
                          F.when(F.col("_flag"), 0).otherwise(1), "grp")
-    runs = marked.where("_flag").groupBy("number", "grp").agg(
+    runs = marked.where("_flag").groupBy(key, "grp").agg(
         F.min("snapshot_ts").alias("start_ts"), F.count("*").alias("n_snapshots"))
-    ends = marked.where(~F.col("_flag")).select("number", (F.col("grp") - 1).alias("grp"),
+    ends = marked.where(~F.col("_flag")).select(key, (F.col("grp") - 1).alias("grp"),
                                                 F.col("snapshot_ts").alias("end_ts"))
-    return runs.join(ends, ["number", "grp"], "left").select("number", "start_ts", "end_ts", "n_snapshots")
+    return runs.join(ends, [key, "grp"], "left").select(key, "start_ts", "end_ts", "n_snapshots")
 
 
-def empty_station_episodes(snapshots: DataFrame) -> DataFrame:
-    """Periods in which a station number showed no docked bike."""
-    e = latest_entries(snapshots, ["dock_bikes"], extra=()).where(F.col("dock_bikes").isNotNull())
-    return _episodes(e, F.col("dock_bikes") == 0)
+def empty_station_episodes(snapshots: DataFrame, key: str = "number") -> DataFrame:
+    """Periods in which a station, told by its ``number`` or ``id``, showed no docked bike."""
+    e = latest_entries(snapshots, ["dock_bikes"], key=key, extra=()).where(F.col("dock_bikes").isNotNull())
+    return _episodes(e, F.col("dock_bikes") == 0, key)
 
 
 def full_station_episodes(snapshots: DataFrame) -> DataFrame:
@@ -252,11 +252,9 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
         entries(lambda e: e["activate"] == 0).alias("n_out_of_service")).distinct().withColumn(
         "_day", F.to_date("snapshot_ts")).withColumn("_network", F.lit(1)))
     timed = with_previous(per_snapshot, ["_network"], "_day", ["snapshot_ts", "_id"], ["snapshot_ts"], prefix="_p_")
-    gap = F.col("snapshot_ts") - F.col("_p_snapshot_ts")
-    seconds = (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
-               + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))
+    seconds = interval_seconds(F.col("snapshot_ts") - F.col("_p_snapshot_ts"))
     return timed.groupBy("file_month").agg(
         F.count("*").alias("n_snapshots"), F.sum("n_entries").alias("n_entries"),
         F.sum(known - F.col("_listed")).alias("n_absent"), F.sum(F.col("_numbers") - F.col("_listed")).alias("n_relisted"),
         *[F.sum(c).alias(c) for c in ("n_no_count", "n_over_capacity", "n_out_of_service")],
-        F.max(seconds.cast("double")).alias("longest_gap_s"))
+        F.max(seconds).alias("longest_gap_s"))
