@@ -53,17 +53,19 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) with the fingerprint's 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, **hashes: Column) -> DataFrame:
+    """(doc_id, ``hashes``, fingerprint) with the fingerprint's 64 bits as a signed long, like any further hashes."""
+    names = ["doc_id", *hashes]
 
     def compute(batches):
         for batch in text_steps(batches, "text"):
             found = np.array([fingerprint(t, shingle_words) for t in text_bytes(batch, "text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found.view(np.int64))],
+                                             names=[*names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        compute, "doc_id long, fingerprint long")
+    return docs.select(
+        F.col("doc_id").cast("long"), *(h.alias(n) for n, h in hashes.items()), F.col("text").cast("string"),
+    ).mapInArrow(compute, ", ".join(f"{n} long" for n in [*names, "fingerprint"]))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -117,20 +119,36 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         (F.col("changed") | (F.col("a") < F.col("b"))) & chain & (F.bit_count(difference) <= max_bits)).select("a", "b")
 
 
+def linked_prints(prints: DataFrame, row: Column, max_bits: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """(fingerprint, first) with the smallest ``row`` of each fingerprint, and (fingerprint, component) of the linked ones."""
+    distinct = write_table(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-prints")
+    found = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    return distinct, write_table(found.withColumnRenamed("node", "fingerprint"), "print-components")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id): documents linked directly or through others share the smallest id."""
     prints = write_table(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = write_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
-    found = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    linked = write_table(found.withColumnRenamed("node", "fingerprint"), "print-components")
-    smallest = distinct.join(linked, "fingerprint").groupBy("component").agg(F.min("first_id").alias("group_id"))
+    distinct, linked = linked_prints(prints, F.col("doc_id"), max_bits)
+    smallest = distinct.join(linked, "fingerprint").groupBy("component").agg(F.min("first").alias("group_id"))
     # Written out, so that adaptive execution can split the join at a fingerprint that very many copies share.
     groups = write_table(distinct.join(linked.join(smallest, "component"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")), "print-groups")
+        "fingerprint", F.coalesce("group_id", "first").alias("component_id")), "print-groups")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    first = near_duplicates(docs, shingle_words, max_bits).select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group: the one with the smallest id, a missing id coming last.
+
+    Ids may be missing or repeated, so a document is named by its id and a
+    128-bit hash of its text, and a group by its smallest fingerprint.
+    """
+    text = F.col("text").cast("string")
+    hashes = {"_hash_a": F.xxhash64(text), "_hash_b": F.xxhash64(F.lit(1), text)}
+    doc_id = F.col("doc_id").cast("long")
+    name = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), *hashes)
+    distinct, linked = linked_prints(fingerprints(docs, shingle_words, **hashes), name, max_bits)
+    first = distinct.join(linked, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint")).agg(
+        F.min("first").alias("_first"))
+    named = docs.withColumns(hashes).withColumn("_name", name)
+    return named.join(first, F.col("_name") == F.col("_first"), "left_semi").dropDuplicates(["_name"]).select(*docs.columns)

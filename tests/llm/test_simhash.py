@@ -57,6 +57,19 @@ def test_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_missing_and_repeated_ids_keep_every_group(spark):
+    def text(i, last=""):
+        return " ".join(f"w{i}x{j}" for j in range(400)) + last
+
+    rows = [(None, text(i)) for i in range(20)] + [(7, text(i)) for i in range(20, 23)]
+    # Copies: of a document without an id, of one with an id, and of one whose id others have, too.
+    copies = [(None, text(0)), (None, text(20)), (3, text(21)), (3, text(30)), (None, text(1, " ")), (9, text(2))]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    got = sorted(((r.doc_id or -1, r.text.split()[0]) for r in simhash.representatives(docs).collect()))
+    ids = {2: 9, 20: 7, 21: 3, 22: 7, 30: 3}
+    assert got == sorted((ids.get(i, -1), f"w{i}x0") for i in [*range(23), 30])
+
+
 def test_every_pair_within_the_distance_is_linked(spark):
     rng = random.Random(2)
     values = set()
