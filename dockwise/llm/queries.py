@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``embeddings`` of a folder."""
+"""Corpus jobs over the tables ``documents``, ``labels``, ``embeddings`` and ``pages`` of a folder."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm import exact_dedup, licenses, mixing, packing, passages, quality, simhash, toxicity, vector_search
+from dockwise.llm import exact_dedup, licenses, mixing, packing, passages, quality, simhash, toxicity, vector_search, warc
 from dockwise.llm import line_dedup as lines
 from dockwise.llm.labelled import held_out
-from dockwise.storage import write_table
+from dockwise.storage import fresh_path, write_table
 from dockwise.tables import read_table
 
 
@@ -86,3 +86,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = passages.without_repeated_passages(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as compressed WARC archives hold it, stored or as a revisit of an equal one."""
+    path = fresh_path(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False)
+    return records.select(warc.page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          warc.page_id("refers_to").alias("refers_to"), "target_uri")
