@@ -31,8 +31,17 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SNAPSHOTS)
 
 
-def export_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, EXPORT_LINES)
+def export_lines(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
+    """Raw export lines; ``spread`` deals them out to all cores if the table lies in fewer splits than that.
+
+    Parsing JSON costs far more than reading it, and a small export can sit in
+    a single Parquet row group, which is one task.  The number of splits of a
+    plain scan is known without running anything.  A table that fills the
+    cluster anyway is left as it is, so no shuffle is added at scale.
+    """
+    lines = read_table(spark, root, EXPORT_LINES)
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if spread and lines.rdd.getNumPartitions() < cores else lines
 
 
 def availability_requests(spark: SparkSession, root: str) -> DataFrame:

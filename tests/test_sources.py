@@ -38,7 +38,7 @@ def export_dir(tmp_path_factory):
     jan = [_trip_line(r) for r in rows if r[2] == "201901"]
     jun = [_trip_line(r) for r in rows if r[2] == "201906"]
     (folder / "201901_movements.json").write_text("\n".join(jan[:5] + ["", "   "] + jan[5:]) + "\n")
-    (folder / "201906_Usage_Bicimad.json").write_text("\n".join(jun) + "\n")
+    (folder / "201906_Usage_City.json").write_text("\n".join(jun) + "\n")
     (folder / "201901_stations.json").write_text("\n".join(json.dumps(s) for s in SNAPSHOT_LINES) + "\n")
     (folder / "notes.txt").write_text("not data\n")
     bad = folder / "bad"
@@ -63,10 +63,41 @@ def test_scan_periods_counts_repeats_and_fails_on_missing(spark, export_dir):
         files.scan_periods(spark, str(export_dir), years=[2019], months=[1, 3]).count()
 
 
+def test_empty_choices_give_empty_tables(spark, export_dir):
+    folder = str(export_dir)
+    columns = files.scan_trips(spark, f"{folder}/201901_movements.json").columns
+    for empty in (files.scan_periods(spark, folder, years=[]), files.scan_periods(spark, folder, months=[]),
+                  files.scan_trips(spark, []), files.scan_directory(spark, folder, "trips", months=[])):
+        assert empty.columns == columns and empty.count() == 0
+    assert files.scan_snapshots(spark, []).count() == 0
+
+
+def test_scans_read_each_file_once_without_a_shuffle(spark, export_dir, capsys):
+    files.scan_directory(spark, str(export_dir), "trips", strict=True).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    # Plain numbers as lines, in files that fall into several splits.
+    for name, n in (("a.txt", 5000), ("b.txt", 3), ("c.txt", 2000)):
+        (tmp_path / name).write_text("".join(f"{i}\n" for i in range(n)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = files.read_export_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 7003
+    for name in ("a.txt", "b.txt", "c.txt"):
+        held = sorted((r.line_no, int(r.line)) for r in rows if r.file_name == name)
+        assert [line for _, line in held] == list(range(len(held))) and len({no for no, _ in held}) == len(held)
+
+
 def test_strict_and_lenient_scans(spark, export_dir):
     path = str(export_dir / "bad" / "201902_movements.json")
-    with pytest.raises(ValueError, match="malformed"):
-        files.scan_trips(spark, path, strict=True)
+    strict = files.scan_trips(spark, path, strict=True)
+    with pytest.raises(Exception, match="201902_movements.json:1 malformed"):
+        strict.collect()
     assert files.scan_trips(spark, path, strict=False).count() == 1
 
 
@@ -91,12 +122,12 @@ def test_station_directory_and_availability(spark, export_dir):
 def test_archives_match_plain_files(spark, export_dir, tmp_path):
     zpath = tmp_path / "201901.zip"
     with zipfile.ZipFile(zpath, "w") as z:
-        for name in ("201901_movements.json", "201901_stations.json", "201906_Usage_Bicimad.json"):
+        for name in ("201901_movements.json", "201901_stations.json", "201906_Usage_City.json"):
             z.write(export_dir / name, arcname=f"export/{name}")
     from_zip = archives.read_archives(spark, str(zpath))
     plain = files.read_export_files(spark, [str(export_dir / n) for n in
                                             ("201901_movements.json", "201901_stations.json",
-                                             "201906_Usage_Bicimad.json")])
+                                             "201906_Usage_City.json")])
     assert sorted(map(tuple, from_zip.collect())) == sorted(map(tuple, plain.collect()))
     out = str(tmp_path / "tables")
     archives.ingest_archives(spark, str(zpath), out)
@@ -122,8 +153,10 @@ def test_strict_snapshot_scan(spark, tmp_path):
     path = tmp_path / "201901_stations.json"
     # Made-up snapshot lines: one good, one without a stations array.
     path.write_text(json.dumps(SNAPSHOT_LINES[1]) + "\n" + json.dumps({"_id": "2019-01-01T05:00:00.000001"}) + "\n")
-    with pytest.raises(ValueError, match="missing_field"):
-        files.scan_snapshots(spark, str(path))
+    for strict in (files.scan_snapshots(spark, str(path)), files.scan_directory(spark, str(tmp_path), "snapshots", strict=True)):
+        with pytest.raises(Exception, match="201901_stations.json:1 missing_field"):
+            strict.collect()
+    assert files.scan_directory(spark, str(tmp_path), "snapshots").count() == 1
     assert files.scan_snapshots(spark, str(path), strict=False).count() == 1
 
 
