@@ -34,27 +34,35 @@ def line_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
-    """(doc, removed): the line positions, from 1, that later windows cover in each document."""
+    """(doc, starts): where, from 1 and in order, later windows start in each document."""
     windows = write_table(line_windows(docs, lines), "line-windows")
     place = F.struct("doc", "position")
     # Written out, so that adaptive execution can split the join at a window that very many documents have.
     first = write_table(windows.groupBy("window").agg(
         F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-windows")
     later = windows.join(first, "window").where(place != F.col("first"))
-    return later.groupBy("doc").agg(F.collect_set("position").alias("starts")).select("doc", F.array_distinct(F.flatten(
-        F.transform("starts", lambda p: F.sequence(p, p + (lines - 1))))).alias("removed"))
+    return later.groupBy("doc").agg(F.array_sort(F.collect_set("position")).alias("starts"))
 
 
 def without_repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
-    """(doc_id, n_lines, n_removed, text) for every row: the text that stays."""
-    text = F.coalesce("text", F.lit(""))
+    """(doc_id, n_lines, n_removed, text) for every row: the text that stays.
+
+    Windows that overlap or touch are merged into one removed run each; what
+    stays are the lines between the runs, cut out as whole slices.
+    """
+    far = F.lit(1 << 30)
     removed = repeated_lines(docs, lines).select(
-        F.col("doc.doc_id").alias("_id"), F.col("doc.text_hash").alias("_hash"), "removed")
-    keyed = docs.select("doc_id", "text", F.xxhash64(text).alias("text_hash"))
+        F.col("doc.doc_id").alias("_id"), F.col("doc.text_hash").alias("_hash"),
+        F.filter("starts", lambda p, i: p > F.coalesce(F.get("starts", i - 1), -far) + lines).alias("begins"),
+        F.transform(F.filter("starts", lambda p, i: p + lines < F.coalesce(F.get("starts", i + 1), far)), lambda p: p + lines).alias("ends"))
+    # The lines are an input of the join, so that they are split once and not per slice.
+    keyed = docs.select("doc_id", F.split("text", "\n").alias("lines"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     joined = keyed.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-    split = F.split(text, "\n")
-    kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("removed", i + 1)), "\n")
+    n_lines = F.coalesce(F.size("lines"), F.lit(0))
+    starts = F.concat(F.array(F.lit(1)), "ends")
+    stays = F.flatten(F.transform(starts, lambda a, i: F.slice("lines", a, F.coalesce(F.get("begins", i), n_lines + 1) - a)))
+    gone = F.aggregate(F.arrays_zip("begins", "ends"), F.lit(0), lambda n, run: n + run["ends"] - run["begins"])
     return joined.select(
-        "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"))
+        "doc_id", F.when(F.col("lines").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
+        F.coalesce(gone, F.lit(0)).cast("long").alias("n_removed"),
+        F.array_join(F.when(F.col("begins").isNull(), F.col("lines")).otherwise(stays), "\n").alias("text"))

@@ -8,11 +8,11 @@ mostly share that piece, so a document falls into stretches, each with one
 piece as its key, and only stretches of equal key can hold equal strings.
 
 * Keys seen once need no further look; that is most of the text.
-* Stretches equal as a whole are repeats of each other.
-* Where different stretches share a key, one copy of each goes to a shard with
-  all others of the key.  There the suffixes are sorted in two stages: those
-  smaller than their successors directly, the rest by one scan over the
-  buckets.  Neighbours with ``LENGTH`` common bytes are repeats.
+* All stretches of a shared key go to one shard, of those that are equal as a
+  whole two copies.  There the suffixes are sorted in two stages: those smaller
+  than their successors directly, the rest by one scan over the buckets.
+  Neighbours whose common prefix has ``LENGTH`` bytes are repeats.
+* What is found for a stretch holds for all its copies.
 * A key with very many different stretches would outgrow a shard.  Its strings
   are counted by their hashes instead, in any number of tasks.
 
@@ -42,7 +42,7 @@ STEP_BYTES = 2 << 20
 #: Text per shard, on average.
 SHARD_BYTES = 1 << 18
 #: Different stretches of one key that a shard takes.
-SHARD_STRETCHES = 4000
+SHARD_STRETCHES = 2000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -210,10 +210,12 @@ def _find_stretches(rows: DataFrame, length: int, piece: int) -> DataFrame:
 def _cut_out(packed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted stretches, or the hashes of their strings where ``hot``.
 
-    Columns: d1, d2, first, shard, text for the former; d1, d2, first, w1, w2
-    with one row per string for the latter.
+    Columns: key, content, lead, shard, text for the former; key, content,
+    lead, at, w1, w2 with one row per string for the latter.
     """
-    lists = wanted.groupBy("d1", "d2").agg(F.collect_list(F.struct("first", "n", "shard", "hot")).alias("cuts"))
+    lists = wanted.groupBy("d1", "d2").agg(F.collect_list(F.struct("first", "n", "key", "content", "lead", "shard", "hot")).alias("cuts"))
+    kinds = {"key": pa.int64(), "content": pa.int64(), "lead": pa.bool_(), "shard": pa.int64(), "text": pa.binary(),
+             "at": pa.int64(), "w1": pa.int64(), "w2": pa.int64()}
 
     def cut(batches):
         for batch in batches:
@@ -223,59 +225,56 @@ def _cut_out(packed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 out = []
                 for c in one["cuts"]:
                     part = text[c["first"]:c["first"] + c["n"] + length - 1]
+                    name = (c["key"], c["content"], c["lead"])
                     if not c["hot"]:
-                        out.append((c["first"], c["shard"], part, None, None))
+                        out.append((*name, c["shard"], part, None, None, None))
                         continue
                     for i in range(c["n"]):
                         digest = np.frombuffer(xxhash.xxh3_128_digest(part[i:i + length]), np.int64).tolist()
-                        out.append((c["first"] + i, None, None, *digest))
-                first, shard, part, w1, w2 = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([one["d1"]] * len(out), pa.int64()), pa.array([one["d2"]] * len(out), pa.int64()),
-                     pa.array(first, pa.int64()), pa.array(shard, pa.int64()), pa.array(part, pa.binary()),
-                     pa.array(w1, pa.int64()), pa.array(w2, pa.int64())],
-                    names=["d1", "d2", "first", "shard", "text", "w1", "w2"])
+                        out.append((*name, None, None, i, *digest))
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*out), kinds.values())], names=list(kinds))
 
-    return packed.dropDuplicates(["d1", "d2"]).join(lists, ["d1", "d2"]).select(
-        "d1", "d2", "n_bytes", "packed", "cuts").mapInArrow(
-        cut, "d1 long, d2 long, first long, shard long, text binary, w1 long, w2 long")
+    return packed.dropDuplicates(["d1", "d2"]).join(lists, ["d1", "d2"]).select("n_bytes", "packed", "cuts").mapInArrow(
+        cut, "key long, content long, lead boolean, shard long, text binary, at long, w1 long, w2 long")
 
 
 def _repeats_in_shards(cuts: DataFrame, length: int) -> DataFrame:
-    """(d1, d2, start, end): bytes that repeated strings cover, from the sorted suffixes of each shard."""
+    """(key, content, from, upto): bytes of a stretch that repeated strings cover, from the sorted suffixes of each shard."""
 
     def find(table):
         found = repeated_starts(table.column("text").to_pylist(), length)
-        out = [(d1, d2, first + a, first + b + length) for d1, d2, first, places in zip(
-            *(table.column(c).to_pylist() for c in ("d1", "d2", "first")), found) for a, b in _runs(places)]
+        out = [(key, content, a, b + length) for key, content, lead, places in zip(
+            *(table.column(c).to_pylist() for c in ("key", "content", "lead")), found) if lead for a, b in _runs(places)]
         columns = list(zip(*out)) or [()] * 4
-        return pa.table({name: pa.array(v, pa.int64()) for name, v in zip(("d1", "d2", "start", "end"), columns)})
+        return pa.table({name: pa.array(v, pa.int64()) for name, v in zip(("key", "content", "from", "upto"), columns)})
 
-    return cuts.groupBy("shard").applyInArrow(find, "d1 long, d2 long, start long, end long")
+    return cuts.groupBy("shard").applyInArrow(find, "key long, content long, from long, upto long")
 
 
 def repeated_spans(rows: DataFrame, packed: DataFrame, length: int = LENGTH, piece: int = PIECE) -> DataFrame:
     """(d1, d2, start, end): byte ranges of each document that repeated strings cover; ranges may overlap."""
     every = write_table(_find_stretches(rows, length, piece), "stretches")
     # Written out, so that adaptive execution can split the join at a key that very many stretches have.
-    keys = write_table(every.groupBy("key").agg(F.count("*").alias("uses"), (F.min("content") != F.max("content")).alias(
-        "mixed")).where("uses > 1").drop("uses"), "shared-keys")
+    keys = write_table(every.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1").drop("uses"), "shared-keys")
     shared = write_table(every.join(keys, "key"), "shared")
-    contents = write_table(shared.groupBy("key", "content", "mixed").agg(
-        F.count("*").alias("uses"), F.min(F.struct("d1", "d2", "first", "n")).alias("one")), "contents")
-    whole = shared.join(contents.where("uses > 1").select("key", "content"), ["key", "content"]).select(
-        "d1", "d2", F.col("first").alias("start"), (F.col("first") + F.col("n") + length - 1).alias("end"))
-    mixed = contents.where("mixed")
-    size = mixed.agg(F.coalesce(F.sum(F.col("one.n") + length), F.lit(0))).first()[0]
-    hot = mixed.groupBy("key").agg((F.count("*") > SHARD_STRETCHES).alias("hot"))
-    wanted = mixed.join(hot, "key").select(
-        "one.*", "hot", F.pmod(F.xxhash64("key"), F.lit(1 + size // SHARD_BYTES)).alias("shard"))
+    place = F.struct("d1", "d2", "first", "n")
+    contents = write_table(shared.groupBy("key", "content").agg(
+        F.count("*").alias("uses"), F.min(place).alias("one"), F.max(place).alias("other")), "contents")
+    size = contents.agg(F.coalesce(F.sum((F.col("one.n") + length) * F.least("uses", F.lit(2))), F.lit(0))).first()[0]
+    hot = contents.groupBy("key").agg((F.count("*") > SHARD_STRETCHES).alias("hot"))
+    copies = F.array_compact(F.array(F.struct(F.lit(True).alias("lead"), F.col("one").alias("place")), F.when(
+        F.col("uses") > 1, F.struct(F.lit(False).alias("lead"), F.col("other").alias("place")))))
+    wanted = contents.join(hot, "key").select(
+        "key", "content", "hot", F.pmod(F.xxhash64("key"), F.lit(1 + size // SHARD_BYTES)).alias("shard"), F.inline(copies)).select(
+        "key", "content", "hot", "shard", "lead", "place.*")
     cuts = write_table(_cut_out(packed, wanted, length), "cuts")
     counted = cuts.where("shard is null")
     again = counted.groupBy("w1", "w2").agg(F.count("*").alias("uses")).where("uses > 1")
-    single = counted.join(again, ["w1", "w2"]).select(
-        "d1", "d2", F.col("first").alias("start"), (F.col("first") + length).alias("end"))
-    return whole.unionByName(_repeats_in_shards(cuts.where("shard is not null"), length)).unionByName(single)
+    single = counted.where("lead").join(again, ["w1", "w2"]).select(
+        "key", "content", F.col("at").alias("from"), (F.col("at") + length).alias("upto"))
+    found = write_table(_repeats_in_shards(cuts.where("shard is not null"), length).unionByName(single), "stretch-repeats")
+    return shared.join(found, ["key", "content"]).select(
+        "d1", "d2", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("upto")).alias("end"))
 
 
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) -> DataFrame:

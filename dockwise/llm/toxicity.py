@@ -31,8 +31,8 @@ from dockwise.llm.labelled import training_texts
 
 #: Labelled documents to learn from, at most.
 TRAINING_ROWS = 8000
-#: Terms in the lexicon, at most; the automaton's size grows with them.
-LEXICON_TERMS = 64
+#: Terms per automaton; a larger lexicon gets several, as an automaton's size grows with its terms.
+AUTOMATON_TERMS = 64
 SHORTEST, LONGEST = 3, 12
 #: So many uses of a term in one document count as repeated use, which has a weight of its own.
 REPEATED = 3
@@ -82,7 +82,7 @@ def _standing_out(counts: tuple[Counter, Counter], all_pos: int, all_neg: int) -
     return {t: g for t, g in excess.items() if g > 0}
 
 
-def learn_terms(texts: list[bytes], toxic: list[int], most: int = LEXICON_TERMS) -> list[bytes]:
+def learn_terms(texts: list[bytes], toxic: list[int]) -> list[bytes]:
     """Word beginnings that mark toxic documents, strongest first.
 
     A term marks a document by being in it or by being used in it again and
@@ -106,7 +106,7 @@ def learn_terms(texts: list[bytes], toxic: list[int], most: int = LEXICON_TERMS)
         strength[term] = max(g, strength.get(term, 0.0))
     terms: list[str] = []
     for _, _, term in sorted(((g, len(t), t) for t, g in strength.items()), reverse=True):
-        if len(terms) < most and not any(term.startswith(t) or t.startswith(term) for t in terms):
+        if not any(term.startswith(t) or t.startswith(term) for t in terms):
             terms.append(term)
     return [t.encode() for t in terms]
 
@@ -206,6 +206,16 @@ def find_terms(automaton: Automaton, text: bytes) -> tuple[np.ndarray, np.ndarra
     return starts[hit], term[hit], misspelled[hit]
 
 
+def find_all_terms(automata: list[Automaton], text: bytes) -> list[tuple[int, int, bool]]:
+    """The hits of a lexicon that is spread over several automata; a word counts once, for a term spelled right if possible."""
+    best: dict[int, tuple[bool, int]] = {}
+    for number, automaton in enumerate(automata):
+        for start, term, misspelled in zip(*(x.tolist() for x in find_terms(automaton, text))):
+            hit = (misspelled, number * AUTOMATON_TERMS + term)
+            best[start] = min(best.get(start, hit), hit)
+    return [(start, term, misspelled) for start, (misspelled, term) in sorted(best.items())]
+
+
 def context_weight(text: bytes, start: int) -> float:
     """1 for a term used, ``QUOTED`` for one that is quoted or reported in its line."""
     line = text.rfind(b"\n", 0, start) + 1
@@ -220,7 +230,7 @@ class ToxicityModel:
     """A lexicon with the weights of a term used, misspelled, and used again and again."""
 
     terms: list[bytes]
-    automaton: Automaton
+    automata: list[Automaton]
     base: float
     weights: np.ndarray
 
@@ -228,7 +238,7 @@ class ToxicityModel:
         """The strongest context of each term found in a text, by kind: 0 used, 1 misspelled, 2 used repeatedly."""
         text = text.lower()
         found: dict[tuple[int, int], list[float]] = {}
-        for start, term, misspelled in zip(*(x.tolist() for x in find_terms(self.automaton, text))):
+        for start, term, misspelled in find_all_terms(self.automata, text):
             contexts = found.setdefault((int(misspelled), term), [])
             if len(contexts) < REPEATED or min(contexts) < 1:
                 contexts.append(context_weight(text, start))
@@ -246,7 +256,8 @@ def train(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
     terms = learn_terms(texts, toxic)
     all_pos = sum(toxic)
     all_neg = len(toxic) - all_pos
-    model = ToxicityModel(terms, compile_automaton(terms), min(-1.0, math.log((all_pos + 0.5) / (all_neg + 0.5))),
+    automata = [compile_automaton(terms[i:i + AUTOMATON_TERMS]) for i in range(0, len(terms), AUTOMATON_TERMS)]
+    model = ToxicityModel(terms, automata, min(-1.0, math.log((all_pos + 0.5) / (all_neg + 0.5))),
                           np.zeros((3, len(terms))))
     counts = np.zeros((2, 3, len(terms)))
     for text, label in zip(texts, toxic):

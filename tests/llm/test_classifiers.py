@@ -1,5 +1,7 @@
 """Toxicity and quality: held-out accuracy, the automaton against edit distances, odd rows."""
 
+import random
+
 import pytest
 
 from dockwise.llm import quality, queries, toxicity
@@ -85,3 +87,13 @@ def test_whole_text_counts():
     calm = b"some calm words here and there " * 9000
     good, bad = network.scores([calm, calm + noise])
     assert good > 0.5 > bad
+
+
+def test_large_lexicons_use_several_automata(monkeypatch):
+    rng = random.Random(4)
+    terms = sorted({"".join(rng.choices("abcd", k=6)).encode() for _ in range(40)})
+    text = " ".join("".join(rng.choices("abcd", k=rng.randrange(4, 8))) for _ in range(2000)).encode()
+    whole = toxicity.find_all_terms([toxicity.compile_automaton(terms)], text)
+    monkeypatch.setattr(toxicity, "AUTOMATON_TERMS", 7)
+    parts = toxicity.find_all_terms([toxicity.compile_automaton(terms[i:i + 7]) for i in range(0, len(terms), 7)], text)
+    assert parts == whole and len(whole) > 50

@@ -1,8 +1,9 @@
 """Licence scan: exact phrases against a plain scan, notices with small changes, odd rows."""
 
+import random
 import re
 
-from dockwise.llm import licenses
+from dockwise.llm import license_texts, licenses
 from tests.llm.rows import ODD, documents, with_odd_rows
 
 
@@ -38,3 +39,42 @@ def test_changed_notices(spark):
     rows = {r.doc_id: r for r in licenses.license_scan(documents(spark, texts)).collect()}
     assert [rows[i].labels for i in range(4)] == ["mit", "apache-2.0", "mit", ""]
     assert rows[0].score == 1 > rows[1].score >= licenses.COVERED
+
+
+def test_words_in_another_order_are_no_notice(spark):
+    texts = ["subject to some rule. license of the mozilla; mozilla public license. to the terms of",
+             "Subject to all the terms of the Mozilla Public License"]
+    rows = {r.doc_id: r.labels for r in licenses.license_scan(documents(spark, texts)).collect()}
+    assert rows == {0: "", 1: "mpl"}
+
+
+def test_whole_licences(spark):
+    rng = random.Random(3)
+    texts = []
+    for _, text in license_texts.TEXTS:
+        words = text.split()
+        changed = [w if rng.random() > 0.04 else "other" for w in words]
+        shuffled = rng.sample(words, len(words))
+        texts += ["Preface. " + " ".join(changed) + " Code follows.", " ".join(shuffled)]
+    rows = {r.doc_id: r for r in licenses.license_scan(documents(spark, texts)).collect()}
+    for i, (label, _) in enumerate(license_texts.TEXTS):
+        assert label in rows[2 * i].labels.split(",") and rows[2 * i].score >= licenses.COVERED
+        assert rows[2 * i + 1].score == 0 or rows[2 * i + 1].n_base
+
+
+def edits(notice, text):
+    """Fewest edits between a sequence and any part of another, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(notice):
+        last, row = row, [i + 1]
+        for j, b in enumerate(text):
+            row.append(min(last[j] + (a != b), last[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_alignment_matches_the_full_table():
+    rng = random.Random(5)
+    for _ in range(500):
+        notice, text = rng.choices("abcdef", k=rng.randrange(1, 12)), rng.choices("abcdefg", k=rng.randrange(30))
+        matches = [(j, i) for i, a in enumerate(notice) for j, b in enumerate(text) if a == b]
+        assert licenses.aligned_share(matches, len(notice)) == 1 - edits(notice, text) / len(notice)

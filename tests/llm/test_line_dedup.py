@@ -36,3 +36,11 @@ def test_random_lines_and_odd_rows(spark):
 
 def test_table(spark, sf001):
     check(spark.read.parquet(f"{sf001}/documents.parquet"))
+
+
+def test_time_follows_the_number_of_lines(spark):
+    n = 300_000
+    text = "\n".join(map(str, range(n)))
+    rows = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(spark, [text, "a\nb\n" + text + "\nc", text])).collect()}
+    assert (rows[0].n_removed, rows[1].n_removed, rows[2].n_removed) == (0, n, n)
+    assert rows[0].text == text and rows[1].text == "a\nb\nc" and rows[2].text == ""
