@@ -27,11 +27,12 @@ def search(spark, rows, asked):
     return sorted(map(tuple, vector_search.nearest(vectors, vectors.where(asked)).collect()))
 
 
-@pytest.mark.parametrize("shard, leaf, block", [(8192, 128, 1024), (60, 8, 7)])
-def test_matches_all_products(spark, monkeypatch, shard, leaf, block):
+@pytest.mark.parametrize("shard, leaf, regions, sample", [(8192, 128, 1024, 8192), (60, 8, 1024, 64), (20, 8, 3, 8192)])
+def test_matches_all_products(spark, monkeypatch, shard, leaf, regions, sample):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", shard)
     monkeypatch.setattr(vector_search, "LEAF", leaf)
-    monkeypatch.setattr(vector_search, "QUERY_BLOCK", block)
+    monkeypatch.setattr(vector_search, "REGIONS", regions)
+    monkeypatch.setattr(vector_search, "SAMPLE_VECTORS", sample)
     rng = random.Random(1)
     rows = [(i, [round(rng.gauss(0, 1) * 8) / 8 for _ in range(6)]) for i in range(300)]
     rows += [(1000 + i, [0.5] * 6) for i in range(100)]
