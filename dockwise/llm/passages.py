@@ -8,10 +8,13 @@ mostly share that piece, so a document falls into stretches, each with one
 piece as its key, and only stretches of equal key can hold equal strings.
 
 * Keys seen once need no further look; that is most of the text.
-* All stretches of a shared key go to one shard, of those that are equal as a
-  whole two copies.  There the suffixes are sorted in two stages: those smaller
-  than their successors directly, the rest by one scan over the buckets.
-  Neighbours whose common prefix has ``LENGTH`` bytes are repeats.
+* All different stretches of a shared key go to one shard.  There the suffixes
+  are sorted in two stages: those smaller than their successors directly, the
+  rest by one scan over the buckets.  Neighbours whose common prefix has
+  ``LENGTH`` bytes are repeats.
+* Of a stretch with copies, a second one comes along.  If the common prefix of
+  the two is the whole stretch, that of any later pair of their suffixes is what
+  remains of it, so their order needs no sorting.
 * What is found for a stretch holds for all its copies.
 * A key with very many different stretches would outgrow a shard.  Its strings
   are counted by their hashes instead, in any number of tasks.
@@ -23,6 +26,7 @@ repeated row repeats all its strings; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -242,9 +246,18 @@ def _repeats_in_shards(cuts: DataFrame, length: int) -> DataFrame:
     """(key, content, from, upto): bytes of a stretch that repeated strings cover, from the sorted suffixes of each shard."""
 
     def find(table):
-        found = repeated_starts(table.column("text").to_pylist(), length)
-        out = [(key, content, a, b + length) for key, content, lead, places in zip(
-            *(table.column(c).to_pylist() for c in ("key", "content", "lead")), found) if lead for a, b in _runs(places)]
+        leads, copies, different = {}, {}, Counter()
+        for key, content, lead, text in zip(*(table.column(c).to_pylist() for c in ("key", "content", "lead", "text"))):
+            (leads if lead else copies)[key, content] = text
+            different[key] += lead
+        whole = {name for name, text in copies.items() if text == leads[name]}
+        out = [(*name, 0, len(leads[name])) for name in whole]
+        # Stretches that nothing but their own copies share a key with are settled.
+        rest = [(name, text) for name, text in leads.items() if different[name[0]] > 1 or name not in whole]
+        rest += [(None, text) for name, text in copies.items() if name not in whole]
+        for (name, _), places in zip(rest, repeated_starts([text for _, text in rest], length)):
+            if name and name not in whole:
+                out += [(*name, a, b + length) for a, b in _runs(places)]
         columns = list(zip(*out)) or [()] * 4
         return pa.table({name: pa.array(v, pa.int64()) for name, v in zip(("key", "content", "from", "upto"), columns)})
 
