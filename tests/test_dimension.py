@@ -32,3 +32,15 @@ def test_starting_again_replaces_the_table(spark, odd, tmp_path):
     for _ in range(2):
         dimension.write_station_versions(snaps, folder)
         assert dimension.read_station_versions(spark, folder).count() == stations.attribute_versions(snaps).count()
+
+
+def test_appends_in_any_order(spark, odd, tmp_path):
+    snaps = tables.snapshots(spark, odd)
+    seqs = sorted(r[0] for r in snaps.select("snapshot_seq").distinct().collect())
+    cuts = [seqs[0], seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3], seqs[-1] + 1]
+    folder = str(tmp_path / "dimension")
+    for third in (2, 0, 1, 0):  # the first third comes twice
+        dimension.append_station_snapshots(spark, folder, snaps.where(F.col("snapshot_seq").between(cuts[third], cuts[third + 1] - 1)))
+    want = stations.attribute_versions(snaps)
+    got = dimension.read_station_versions(spark, folder).select(*want.columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
