@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockwise import tables
 from dockwise.functions.codes import ANNUAL_PASS
-from dockwise.operators import graphs, sketches
+from dockwise.operators import chains, communities, graphs, sketches
 
 
 def station_pagerank(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS, damping: float = 0.85) -> DataFrame:
@@ -32,3 +32,13 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_routes(spark: SparkSession, root: str, phi: float = 0.002) -> DataFrame:
     """Directed routes carrying at least ``phi`` of all trips with a destination."""
     return sketches.approx_top_routes(tables.movements(spark, root), phi)
+
+
+def fastest_ride_chains(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """For stations that no trip links directly, the fastest way to ride between them with changes of bike."""
+    return chains.fastest_ride_chains(tables.movements(spark, root), user_type)
+
+
+def station_communities(spark: SparkSession, root: str, user_type: int = ANNUAL_PASS) -> DataFrame:
+    """Stations in communities that exchange more trips among themselves than chance would give."""
+    return communities.station_communities(tables.movements(spark, root), user_type)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwise import tables
 from dockwise.ml import availability, clusters
-from dockwise.operators import demand, geography, stations
+from dockwise.operators import demand, geography, shifts, stations, trucks
 from dockwise.plans._sql import DISTINCT_MOVEMENTS, LOCAL_TS
 from dockwise.storage import materialize
 
@@ -96,3 +96,13 @@ def bike_availability_forecast(spark: SparkSession, root: str, start: dt.date =
 def station_fill_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Stations in ``k`` groups by how full they are through the day."""
     return clusters.fill_clusters(stations.station_hourly_occupancy(tables.snapshots(spark, root)), k)
+
+
+def demand_shift_dates(spark: SparkSession, root: str, alpha: float = 0.01) -> DataFrame:
+    """Dates on which stations' daily departures moved to another level, with ``alpha`` as the false-alarm rate."""
+    return shifts.demand_shifts(tables.movements(spark, root), alpha)
+
+
+def rebalancing_truck_plan(spark: SparkSession, root: str, low: float = 0.25, high: float = 0.75) -> DataFrame:
+    """Each day's truck moves from stations over ``high`` of their docks to those under ``low``, with least driving."""
+    return trucks.truck_plan(tables.snapshots(spark, root), low, high)
