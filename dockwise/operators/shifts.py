@@ -49,15 +49,10 @@ def greatest_contrast(counts: np.ndarray) -> tuple[int, float]:
 def orderings(n: int, block: int) -> np.ndarray:
     """``ORDERINGS_AT_ONCE`` random orderings of ``n`` days, one per column; the same ones for every series."""
     rng = np.random.default_rng((n, block))
-    column = np.arange(ORDERINGS_AT_ONCE)
-    days = np.tile(np.arange(n, dtype=np.int32)[:, None], (1, ORDERINGS_AT_ONCE))
-    # Each day from the last on is swapped with one up to it, in all columns at once.
-    for last in range(n - 1, 0, -1):
-        other = rng.integers(0, last + 1, ORDERINGS_AT_ONCE)
-        picked = days[other, column]
-        days[other, column] = days[last]
-        days[last] = picked
-    return days
+    # Sorting random numbers that end in the day's own number is the fastest way to shuffle many rows.
+    keys = rng.integers(0, 1 << 42, (ORDERINGS_AT_ONCE, n)) << 20 | np.arange(n)
+    keys.sort(axis=1)
+    return np.ascontiguousarray((keys & (1 << 20) - 1).astype(np.int32).T)
 
 
 def share_as_great(counts: np.ndarray, contrast: float, alpha: float) -> float:
