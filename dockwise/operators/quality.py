@@ -31,25 +31,26 @@ def deduplicated(movements: DataFrame) -> DataFrame:
 def trip_quality_report(movements: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per export month, counts of records with missing, impossible or unmatched values.
 
-    Known station ids come from every snapshot.  The join that flags unknown
-    origins carries no broadcast hint: adaptive execution measures the
-    distinct-id stage at run time and broadcasts it only when it is small,
-    falling back to a sort-merge join otherwise.
+    Known station ids come from every snapshot.  Records are counted per month
+    and origin before origins are looked up, so the join has as many rows as
+    there are origins, and a busy one is no heavier than others.
     """
     trips = distinct_records(movements, ["file_month", "idunplug_station", "idplug_station", "travel_time",
                                          "ageRange", "unplug_hourTime"])
+    tt = F.col("travel_time")
+    counts = {
+        "n_records": F.count("*"),
+        "n_no_dest": F.count_if(F.col("idplug_station").isNull()),
+        "n_no_duration": F.count_if(tt.isNull()),
+        "n_nonpositive_duration": F.count_if(tt <= 0),
+        "n_over_day": F.count_if(tt > 86400),
+        "n_age_invalid": F.count_if(F.col("ageRange").isNull() | ~F.col("ageRange").between(0, 6)),
+        "n_bad_time": F.count_if(unplug_instant("unplug_hourTime").isNull()),
+    }
+    by_origin = trips.groupBy("file_month", "idunplug_station").agg(*[c.alias(n) for n, c in counts.items()])
     known = (snapshots.select(F.explode("stations.id").alias("idunplug_station"))
              .where(F.col("idunplug_station").isNotNull()).distinct()
              .withColumn("_known", F.lit(True)))
-    flagged = trips.join(known, "idunplug_station", "left")
-    tt = F.col("travel_time")
-    return flagged.groupBy("file_month").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(F.col("idplug_station").isNull()).alias("n_no_dest"),
-        F.count_if(tt.isNull()).alias("n_no_duration"),
-        F.count_if(tt <= 0).alias("n_nonpositive_duration"),
-        F.count_if(tt > 86400).alias("n_over_day"),
-        F.count_if(F.col("ageRange").isNull() | ~F.col("ageRange").between(0, 6)).alias("n_age_invalid"),
-        F.count_if(unplug_instant("unplug_hourTime").isNull()).alias("n_bad_time"),
-        F.count_if(F.col("_known").isNull()).alias("n_unknown_origin"),
-    )
+    unknown = F.when(F.col("_known").isNull(), F.col("n_records")).otherwise(F.lit(0))
+    return by_origin.join(known, "idunplug_station", "left").groupBy("file_month").agg(
+        *[F.sum(n).alias(n) for n in counts], F.sum(unknown).alias("n_unknown_origin"))

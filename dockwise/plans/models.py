@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockwise import tables
 from dockwise.functions.codes import ANNUAL_PASS
 from dockwise.ml import classifier, duration, forecast
-from dockwise.operators.records import distinct_records
+from dockwise.operators.records import distinct_records, in_months
 from dockwise.storage import materialize
 
 TRAIN_MONTHS = ("201901", "201902", "201903", "201904", "201905")
@@ -32,19 +32,15 @@ def _eligible(movements: DataFrame) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted seconds for each eligible June trip, learned from January to May."""
-    trips = materialize(_eligible(tables.movements(spark, root)))
-    model = duration.fit_durations(trips.where(F.col("file_month").isin(*TRAIN_MONTHS)))
-    june = trips.where(F.col("file_month") == TEST_MONTH).drop("travel_time")
+    model = duration.fit_durations(materialize(_eligible(in_months(tables.movements(spark, root), TRAIN_MONTHS))))
+    june = _eligible(in_months(tables.movements(spark, root), [TEST_MONTH])).drop("travel_time")
     return duration.predict_durations(model, june)
 
 
 def annual_pass_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each June trip was made by an annual-pass holder, from trip attributes alone."""
-    cols = ["file_month", "user_type", "idunplug_station", "idplug_station", "travel_time", "ageRange",
-            "unplug_hourTime", "zip_code"]
-    trips = materialize(distinct_records(tables.movements(spark, root), cols))
-    train = trips.where(F.col("file_month").isin(*TRAIN_MONTHS)).withColumn(
-        "label", (F.col("user_type") == F.lit(ANNUAL_PASS)).cast("double"))
-    model = classifier.fit_classifier(train.drop("user_type"))
-    june = trips.where(F.col("file_month") == TEST_MONTH).drop("user_type")
-    return classifier.score(model, june)
+    cols = ["idunplug_station", "idplug_station", "travel_time", "ageRange", "unplug_hourTime", "zip_code"]
+    train = distinct_records(in_months(tables.movements(spark, root), TRAIN_MONTHS), [*cols, "user_type"])
+    label = (F.col("user_type") == F.lit(ANNUAL_PASS)).cast("double")
+    model = classifier.fit_classifier(materialize(train.select("record_id", *cols, label.alias("label"))))
+    return classifier.score(model, distinct_records(in_months(tables.movements(spark, root), [TEST_MONTH]), cols))

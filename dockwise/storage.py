@@ -11,9 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# Folders that write_table made inside the innermost keep_last_table.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a local one only in local mode."""
@@ -56,9 +62,33 @@ def write_table(df, name: str):
 
     For results that several later steps read: columnar, compressed, and with
     known sizes for the optimizer.  The files stay until the checkpoint
-    folder is cleared.
+    folder is cleared, or until :func:`keep_last_table` removes them.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def keep_last_table(spark: SparkSession) -> Iterator[None]:
+    """Of the tables that :func:`write_table` writes inside, only the last stays; if the work fails, none does.
+
+    For jobs in steps, where the last table is the whole result and nothing
+    reads the others afterwards.  Can be nested: what an inner step keeps is
+    one of the outer one's tables.  Only folders made inside are removed.
+    """
+    outer, made, kept = _made.get(), [], 0
+    token = _made.set(made)
+    try:
+        yield
+        kept = 1
+    finally:
+        _made.reset(token)
+        if outer is not None:
+            outer.extend(made[len(made) - kept:])
+        for folder in made[:len(made) - kept]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
