@@ -2,7 +2,8 @@
 
 ``run(spark, root)`` applies the stages in order to ``<root>/documents.parquet``.
 Each stage gets what the one before it kept, written as Parquet and read back,
-so a lost executor repeats one stage's work at most.
+so a lost executor repeats one stage's work at most.  A run leaves its result
+and no other table.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.llm import exact_dedup, mixing, packing, simhash, toxicity
-from dockwise.storage import write_table
+from dockwise.storage import keep_last_table, write_table
 from dockwise.tables import read_table
 
 
@@ -55,6 +56,8 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """The packed corpus: one row per piece with its ids, sequence_id and offset."""
     docs = read_table(spark, root, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, root), name.replace(" ", "-"))
+    with keep_last_table(spark):
+        for name, stage in STAGES:
+            with keep_last_table(spark):
+                docs = write_table(stage(spark, docs, root), name.replace(" ", "-"))
     return docs
