@@ -212,17 +212,29 @@ def journey_patterns_report(movements: DataFrame, user_type: int = ANNUAL_PASS)
                       F.coalesce("n_round_trip", F.lit(0)).alias("n_round_trip"))
 
 
-def rider_day_chain_lengths(movements: DataFrame, user_type: int = ANNUAL_PASS, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Per rider-day: trips, the longest run of chained consecutive trips and whether such a run closes a loop.
+def _longest_chains(legs: DataFrame) -> DataFrame:
+    """The result of :func:`rider_day_chain_lengths` from legs that know the run (``_run``) they belong to."""
+    runs = legs.groupBy("user_day_code", "_run").agg(
+        F.count("*").cast("int").alias("_len"),
+        F.min_by("idunplug_station", "leg").alias("_first_o"), F.max_by("idplug_station", "leg").alias("_last_d"))
+    # The longest run, and of equally long ones one that closes a loop, as one number.
+    loop = F.coalesce(_eq(F.col("_last_d"), F.col("_first_o")), F.lit(False)).cast("bigint")
+    best = runs.groupBy("user_day_code").agg(F.sum("_len").alias("n_trips"), F.max(F.col("_len") * F.lit(2).cast("bigint") + loop).alias("_b"))
+    return best.select("user_day_code", "n_trips", F.shiftright("_b", 1).cast("int").alias("longest_chain"),
+                       (F.col("_b") % 2 == 1).alias("closes_loop"))
+
+
+def _hot_chain_legs(movements: DataFrame, user_type: int | None, hot_rows: int) -> DataFrame:
+    """Legs with their runs, for rider-days too large for one task.
 
     Legs are numbered first (skew-safe); the previous leg of each trip is
     then found by an equi-join on (code, leg - 1), and a run starts at every
     leg that does not continue the previous one.  The start of each leg's
     run is a prefix maximum, computed within blocks of ``hot_rows`` legs plus
-    a carry from the preceding blocks, so no task holds a whole rider-day.
+    a carry from the preceding blocks.
     """
     legs = materialize(numbered(cohort_legs(movements, user_type), hot_rows=hot_rows).select(
-        "user_day_code", "leg", "n_legs", "idunplug_station", "idplug_station"))
+        "user_day_code", "leg", "idunplug_station", "idplug_station"))
     prev = legs.select("user_day_code", (F.col("leg") + 1).alias("leg"), F.col("idplug_station").alias("_pd"))
     linked = legs.join(prev, ["user_day_code", "leg"], "left")
     starts = linked.withColumn("_start", F.when(~_eq(F.col("_pd"), F.col("idunplug_station")), F.col("leg")))
@@ -233,16 +245,34 @@ def rider_day_chain_lengths(movements: DataFrame, user_type: int = ANNUAL_PASS,
     block_max = local.groupBy("user_day_code", "_blk").agg(F.max("_start").alias("_bm"))
     carry_w = Window.partitionBy("user_day_code").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = block_max.select("user_day_code", "_blk", F.max("_bm").over(carry_w).alias("_carry"))
-    runs_of = local.join(carry, ["user_day_code", "_blk"]).withColumn(
-        "_run", F.coalesce("_run_local", "_carry"))
-    runs = runs_of.groupBy("user_day_code", "_run").agg(
-        F.max("n_legs").alias("n_trips"), F.count("*").cast("int").alias("_len"),
-        F.min_by("idunplug_station", "leg").alias("_first_o"), F.max_by("idplug_station", "leg").alias("_last_d"))
-    best = runs.groupBy("user_day_code").agg(
-        F.max("n_trips").cast("bigint").alias("n_trips"),
-        F.max(F.struct(F.col("_len"), _eq(F.col("_last_d"), F.col("_first_o")).alias("_loop"))).alias("_b"))
-    return best.select("user_day_code", "n_trips", F.col("_b._len").alias("longest_chain"),
-                       F.col("_b._loop").alias("closes_loop"))
+    return local.join(carry, ["user_day_code", "_blk"]).withColumn("_run", F.coalesce("_run_local", "_carry"))
+
+
+def rider_day_chain_lengths(movements: DataFrame, user_type: int = ANNUAL_PASS, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Per rider-day: trips, the longest run of chained consecutive trips and whether such a run closes a loop.
+
+    The trips of an ordinary rider-day move once, to the task that removes
+    copies, orders them and finds the runs.  Rider-days are told apart by a
+    count of stored rows per hashed code, which is small to shuffle; those
+    with more than ``hot_rows`` and ``HOT_SHARE`` of all rows are cut into
+    blocks instead, so no task holds a whole one of them.
+    """
+    cohort = of_user_type(movements, user_type).withColumn("_code", F.xxhash64("user_day_code"))
+    rows = cohort.groupBy("_code").agg(F.count("*").alias("_n"))
+    cap = F.greatest(F.lit(hot_rows).cast("double"), rows.agg(F.sum("_n")).scalar().cast("double") * F.lit(HOT_SHARE))
+    hot = materialize(rows.where(F.col("_n") > cap).select("_code"))
+
+    columns = ["record_id", "file_month", "line_no", "user_day_code", *STATIONS]
+    ordinary = cohort.join(F.broadcast(hot), "_code", "left_anti").select(*columns).repartition("user_day_code").distinct()
+    w = Window.partitionBy("user_day_code").orderBy(*order_columns("source"))
+    legs = ordinary.select("user_day_code", *STATIONS, F.row_number().over(w).alias("leg"),
+                           (~_eq(F.lag("idplug_station").over(w), F.col("idunplug_station"))).cast("int").alias("_new"))
+    so_far = Window.partitionBy("user_day_code").orderBy("leg").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chains = _longest_chains(legs.withColumn("_run", F.sum("_new").over(so_far)))
+    if hot.isEmpty():
+        return chains
+    large = cohort.join(F.broadcast(hot), "_code", "left_semi").drop("_code")
+    return chains.unionByName(_longest_chains(_hot_chain_legs(large, user_type, hot_rows)))
 
 
 def rider_day_durations(movements: DataFrame, user_type: int = ANNUAL_PASS) -> DataFrame:

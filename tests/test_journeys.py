@@ -83,3 +83,9 @@ def test_journey_patterns_report_on_golden_trips(spark):
     got = {r.file_month: (r.n_rider_days, r.n_chained, r.n_round_trip)
            for r in journeys.journey_patterns_report(golden.movements(spark)).collect()}
     assert got == {"201901": (5, 1, 1), "201906": (1, 0, 1)}
+
+
+def test_ordinary_chains_move_each_trip_once(spark):
+    """Copies, order and runs of a rider-day are settled in the task that its trips move to."""
+    chains = journeys.rider_day_chain_lengths(golden.movements(spark))
+    assert chains._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
