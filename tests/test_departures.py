@@ -7,7 +7,7 @@ from dockwise.streaming import departures
 SCHEMA = "record_id string, file_month string, user_type int, idunplug_station int, unplug_hourTime string"
 
 
-@pytest.mark.parametrize("start", [departures.start_hourly_departures])
+@pytest.mark.parametrize("start", [departures.start_hourly_departures, departures.start_running_origin_counts])
 def test_small_files_share_a_batch_and_copies_count_once(spark, tmp_path, start):
     def arrive(numbers):
         rows = [(f"r{i}", "201901", 1, i % 2, "2019-01-01T09:30:00Z") for i in numbers]
