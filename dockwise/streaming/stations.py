@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from dockwise.functions.times import snapshot_time
 from dockwise.operators.sequences import with_previous
 from dockwise.storage import materialize
-from dockwise.streaming.batches import latest_per_key, read_batches, trigger, write_batch
+from dockwise.streaming.batches import BATCH_BYTES, arriving, latest_per_key, read_batches, trigger, write_batch
 
 STATUS_FIELDS = ("id", "name", "total_bases", "dock_bikes", "activate")
 
@@ -23,9 +23,9 @@ def _entries(snapshots: DataFrame, fields) -> DataFrame:
 
 
 def start_latest_status(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        batch_bytes: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Keep each number's latest published status under ``out``; an older snapshot never wins."""
-    snaps = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    snaps = arriving(spark, source, schema, batch_bytes)
     entries = _entries(snaps, STATUS_FIELDS)
     order = F.struct("snapshot_ts", "pos")
     latest = entries.groupBy("number").agg(
@@ -51,13 +51,13 @@ OBSERVATION_SCHEMA = StructType([
 
 
 def start_empty_station_alerts(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                               files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                               batch_bytes: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Store each station's bike counts under ``out`` as snapshots stream in, in any order.
 
     :func:`alerts_table` reads the alerts from them.  The stream itself keeps
     no state, so a late snapshot counts like any other.
     """
-    snaps = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    snaps = arriving(spark, source, schema, batch_bytes)
     return (_entries(snaps, ["dock_bikes"]).writeStream.outputMode("append")
             .foreachBatch(lambda df, bid: write_batch(df, out, bid))
             .option("checkpointLocation", checkpoint).trigger(**trigger(available_now)).start())
