@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.operators.calendar import with_local_time
+from dockwise.storage import write_table
 
 CATEGORICAL = ("origin", "dest", "age", "hour", "weekday", "zip_shape", "duration_band")
 
@@ -50,7 +51,9 @@ def fit_classifier(train: DataFrame, label: str = "label") -> PipelineModel:
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_duration"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=25, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(trip_features(train))
+    # Indexing and fitting each read the features, which take far longer to work out than to read.
+    features = trip_features(train).select(label, *CATEGORICAL, "log_duration")
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(write_table(features, "classifier-features"))
 
 
 def score(model: PipelineModel, trips: DataFrame) -> DataFrame:

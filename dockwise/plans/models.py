@@ -42,5 +42,5 @@ def annual_pass_classifier(spark: SparkSession, root: str) -> DataFrame:
     cols = ["idunplug_station", "idplug_station", "travel_time", "ageRange", "unplug_hourTime", "zip_code"]
     train = distinct_records(in_months(tables.movements(spark, root), TRAIN_MONTHS), [*cols, "user_type"])
     label = (F.col("user_type") == F.lit(ANNUAL_PASS)).cast("double")
-    model = classifier.fit_classifier(materialize(train.select("record_id", *cols, label.alias("label"))))
+    model = classifier.fit_classifier(train.select("record_id", *cols, label.alias("label")))
     return classifier.score(model, distinct_records(in_months(tables.movements(spark, root), [TEST_MONTH]), cols))

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dockwise.ml import classifier
 from dockwise.plans import graphs, models
 
 
@@ -155,3 +156,16 @@ def test_classifier_auc(spark, sf001, trips):
     assert pred.p_annual.between(0, 1).all()
     merged = june.merge(pred, on="record_id")
     assert auc((merged.user_type == 1).values, merged.p_annual.values) >= 0.65
+
+
+def test_classifier_reads_its_trips_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def made_up(i):
+        read.add(1)
+        return (i % 3, i % 4, 60 * i, i % 5, f"2019-01-01T{i % 24:02d}:30:00Z", "28001", float(i % 2))
+
+    schema = ("idunplug_station int, idplug_station int, travel_time int, ageRange int, unplug_hourTime string, "
+              "zip_code string, label double")
+    classifier.fit_classifier(spark.createDataFrame(spark.sparkContext.range(60).map(made_up), schema))
+    assert read.value == 60
