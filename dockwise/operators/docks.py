idle_docks: trips are gone through once and kept as one row per dock and day

Symptom: idle_docks read its table of dock uses again for every running count, join and total, and shuffled it each time.
Evidence: over 2.4 million trips (0.08 GB) it read 46.5 million rows and shuffled 1,021 MB, with 1,705 s of JVM CPU a GB.
Fix: one pass by station and day counts the uses and keeps a row per dock and day; stretches over midnight and totals come from those rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1806 -> 870 s, shuffle 8.33 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.28 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 709 -> 705 MB; at 6 GB of input CPU 8833 -> 3412 s, shuffle 40.41 -> 11.32 GB, spill 3.67 -> 0.00 GB, read 15.62 -> 1.45 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 1141 -> 705 MB; with hot keys, at 1 GB of input CPU 1764 -> 679 s, shuffle 8.01 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 0.28 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -7,7 +7,7 @@ neither.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.times import unplug_instant
@@ -63,24 +63,49 @@ def idle_docks(movements: DataFrame) -> DataFrame:
 
     ``chance`` says how likely a working dock is passed over so often in a row,
     when riders pick docks as they did before.
+
+    The uses themselves are gone through once, by station and day, and leave one
+    row per dock and day.  Stretches over midnight are found from those rows.
     """
-    uses = write_table(dock_uses(movements).groupBy("station_id", "base", "day", "ts").agg(F.count("*").alias("n")), "dock-uses")
-    by_station = running_sum(uses.groupBy("station_id", "day", "ts").agg(F.sum("n").alias("n")), ["station_id"], "day", ["ts"],
-                             F.col("n"), "so_far").select("station_id", "ts", "so_far")
-    counted = uses.join(by_station, ["station_id", "ts"])
-    between = with_previous(counted, ["station_id", "base"], "day", ["ts"], ["ts", "so_far"]).where("prev_ts is not null").select(
-        "station_id", "base", F.struct((F.col("so_far") - F.col("prev_so_far") - F.col("n")).alias("missed"),
-                                       F.col("prev_ts").alias("since"), F.col("ts").alias("upto")).alias("stretch"))
-    station = uses.groupBy("station_id").agg(F.sum("n").alias("station_uses"), F.max("ts").alias("station_last"))
-    docks = counted.groupBy("station_id", "base").agg(
-        F.sum("n").alias("n_uses"), F.max(F.struct("ts", "so_far")).alias("last")).join(station, "station_id")
-    since_last = docks.select("station_id", "base", F.struct(
-        (F.col("station_uses") - F.col("last.so_far")).alias("missed"), F.col("last.ts").alias("since"),
-        F.col("station_last").alias("upto")).alias("stretch"))
-    rank = F.struct(F.col("stretch.missed"), -F.unix_micros("stretch.since"))
-    longest = between.unionByName(since_last).groupBy("station_id", "base").agg(F.max_by("stretch", rank).alias("stretch"))
+    days = write_table(_dock_days(dock_uses(movements)), "dock-days").withColumn("year", F.date_trunc("year", "day"))
+    station_days = running_sum(days.groupBy("station_id", "year", "day").agg(F.sum("n").alias("_n")), ["station_id"], "year", ["day"],
+                               F.col("_n"), "_upto").select("station_id", "day", (F.col("_upto") - F.col("_n")).alias("_before"))
+    counted = days.join(station_days, ["station_id", "day"]).select(
+        "station_id", "base", "year", "day", "n", "longest", "first", "last",
+        (F.col("_before") + F.col("others_at_first")).alias("before_first"), (F.col("_before") + F.col("so_far_at_last")).alias("upto_last"))
+    linked = with_previous(counted, ["station_id", "base"], "year", ["day"], ["last", "upto_last"])
+    overnight = F.when(F.col("prev_last").isNotNull(), _stretch(
+        F.col("before_first") - F.col("prev_upto_last"), F.col("prev_last"), F.col("first")))
+    docks = linked.groupBy("station_id", "base").agg(
+        F.sum("n").alias("n_uses"), F.max(F.greatest("longest", overnight)).alias("longest"),
+        F.max("last").alias("last"), F.max("upto_last").alias("upto_last"))
+    station = Window.partitionBy("station_id")
+    totals = docks.withColumn("station_uses", F.sum("n_uses").over(station)).withColumn("station_last", F.max("last").over(station))
+    since_last = _stretch(F.col("station_uses") - F.col("upto_last"), F.col("last"), F.col("station_last"))
     missed = F.col("stretch.missed")
-    return docks.join(longest, ["station_id", "base"]).select(
+    return totals.withColumn("stretch", F.greatest("longest", since_last)).select(
         "station_id", "base", "n_uses", F.col("stretch.since").alias("idle_from"), F.col("stretch.upto").alias("idle_to"),
         missed.alias("missed_uses"),
         F.when(missed == 0, 1.0).otherwise(F.pow(1 - F.col("n_uses") / F.col("station_uses"), missed)).alias("chance"))
+
+
+def _stretch(missed: Column, since: Column, upto: Column) -> Column:
+    """A time without use; the greatest has the most missed uses and, of those, the earliest start."""
+    return F.struct(missed.alias("missed"), (-F.unix_micros(since)).alias("earliness"), since.alias("since"), upto.alias("upto"))
+
+
+def _dock_days(uses: DataFrame) -> DataFrame:
+    """One row per dock and day: its uses, the first and last of them, and the longest stretch between two.
+
+    ``so_far`` counts the day's uses of the whole station up to and including a
+    time, ``others`` those of its other docks.  Uses at the same time count
+    together.  Both only grow, so the first use has the least and the last the most.
+    """
+    station_day = Window.partitionBy("station_id", "day").orderBy("ts")
+    dock_day = Window.partitionBy("station_id", "base", "day").orderBy("ts")
+    seen = uses.select("station_id", "base", "day", "ts", F.count("*").over(station_day).alias("so_far")).withColumn(
+        "others", F.col("so_far") - F.count("*").over(dock_day))
+    between = F.when(F.col("prev_ts") < F.col("ts"), _stretch(F.col("others") - F.col("prev_others"), F.col("prev_ts"), F.col("ts")))
+    return seen.select("*", *[F.lag(c).over(dock_day).alias(f"prev_{c}") for c in ("ts", "others")]).groupBy("station_id", "base", "day").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first"), F.min("others").alias("others_at_first"),
+        F.max("ts").alias("last"), F.max("so_far").alias("so_far_at_last"), F.max(between).alias("longest"))
