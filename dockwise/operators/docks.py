bike_traces: dock uses are worked out once, and a trip is left alone once its trace is known

Symptom: bike_traces worked the dock uses out twice, and each round read and wrote every trip again, also those long finished.
Evidence: over 2.4 million trips (0.08 GB) it read 35.5 million rows, shuffled 768 MB and put 0.53 GB on disk.
Fix: the uses are dealt out by dock and day before both steps that need them; rounds hold only trips that follow another and write only unfinished ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1792 -> 1230 s, shuffle 7.22 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 1.39 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 671 -> 453 MB; at 6 GB of input CPU 7437 -> 4867 s, shuffle 38.45 -> 23.53 GB, spill 0.00 -> 0.00 GB, read 22.43 -> 4.50 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 721 -> 956 MB; with hot keys, at 1 GB of input CPU 1553 -> 1071 s, shuffle 6.50 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.24 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 671 -> 453 MB.

@@ -28,34 +28,42 @@ def dock_uses(movements: DataFrame) -> DataFrame:
     uses = F.array(*[F.struct(F.col(f"{side}_station").alias("station_id"), F.col(f"{side}_base").alias("base"), ts.alias("ts"),
                               F.lit(departs).alias("departs")) for side, ts, departs in (
         ("idunplug", F.col("_start"), 1), ("idplug", end, 0))])
-    return timed.select("file_month", "line_no", "record_id", F.inline(uses)).where(
-        F.col("ts").isNotNull() & F.col("base").isNotNull() & (F.col("station_id") != UNKNOWN_STATION)).withColumn(
-        "day", F.date_trunc("day", "ts"))
+    return timed.select("file_month", "line_no", "record_id", F.inline(uses)).withColumn("day", F.date_trunc("day", "ts")).where(
+        F.col("day").isNotNull() & F.col("base").isNotNull() & (F.col("station_id") != UNKNOWN_STATION))
 
 
 def bike_traces(movements: DataFrame) -> DataFrame:
     """Every trip with the trace of its bike: the first trip's record_id, the place in the trace and the rest before it.
 
     A departure directly after an arrival at the same dock is the same bike.
-    Each trip first knows the trip before it only; then all look up what their
-    predecessor knows, again and again.  That doubles the known part each time,
-    so a trace of n trips takes about log2(n) rounds of one join.
+    Each such trip first knows the trip before it only; then all look up what
+    their predecessor knows, again and again.  That doubles the known part each
+    time, so a trace of n trips takes about log2(n) rounds of one join.  Trips
+    that know their whole trace are only looked up from then on, and first
+    trips take no part at all.
     """
     order = ["ts", "departs", "file_month", "line_no"]
-    linked = with_previous(dock_uses(movements), ["station_id", "base"], "day", order, ["departs", "record_id", "ts"])
-    links = linked.where((F.col("departs") == 1) & (F.col("prev_departs") == 0)).select(
+    # Dealt out here, the uses are worked out once for all that with_previous does with them.
+    uses = dock_uses(movements).repartition("station_id", "base", "day")
+    linked = with_previous(uses, ["station_id", "base"], "day", order, ["departs", "record_id", "ts"])
+    links = write_table(linked.where((F.col("departs") == 1) & (F.col("prev_departs") == 0)).select(
         "record_id", F.col("prev_record_id").alias("up"),
-        F.floor((F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1_000_000).alias("dwell_s"))
-    trips = distinct_records(movements, []).join(links, "record_id", "left")
-    known = write_table(trips.select("record_id", F.coalesce("up", "record_id").alias("up"), F.when(
-        F.col("up").isNull(), 0).otherwise(1).alias("hops"), F.col("up").isNull().alias("done"), "dwell_s"), "traces")
-    while known.where("not done").limit(1).count():
-        above = known.select(F.col("record_id").alias("up"), F.col("up").alias("_up"), F.col("hops").alias("_hops"), F.col("done").alias("_done"))
-        further = known.where("not done").join(above, "up").select(
-            "record_id", F.col("_up").alias("up"), (F.col("hops") + F.col("_hops")).alias("hops"), F.col("_done").alias("done"), "dwell_s")
-        known = write_table(known.where("done").unionByName(further), "traces")
-    return known.select("record_id", F.col("up").alias("trace_id"), (F.col("hops") + 1).cast("int").alias("leg"),
-                        F.col("dwell_s").cast("bigint").alias("dwell_s"))
+        F.floor((F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1_000_000).alias("dwell_s")), "dock-links")
+    followers = links.select(F.col("record_id").alias("up"), F.lit(False).alias("done")).distinct()
+    known = write_table(links.join(followers, "up", "left").select(
+        "record_id", F.coalesce("up", "record_id").alias("up"), F.when(F.col("up").isNull(), 0).otherwise(1).alias("hops"),
+        F.coalesce("done", F.lit(True)).alias("done"), "dwell_s"), "traces", ["done"])
+    done, rest = known.where("done"), known.where("not done")
+    while rest.limit(1).count():
+        above = done.unionByName(rest).select(
+            F.col("record_id").alias("up"), F.col("up").alias("_up"), F.col("hops").alias("_hops"), F.col("done").alias("_done"))
+        known = write_table(rest.join(above, "up").select(
+            "record_id", F.col("_up").alias("up"), (F.col("hops") + F.col("_hops")).alias("hops"), F.col("_done").alias("done"), "dwell_s"),
+            "traces", ["done"])
+        done, rest = done.unionByName(known.where("done")), known.where("not done")
+    return distinct_records(movements, []).join(done, "record_id", "left").select(
+        "record_id", F.coalesce("up", "record_id").alias("trace_id"), (F.coalesce("hops", F.lit(0)) + 1).cast("int").alias("leg"),
+        F.col("dwell_s").cast("bigint").alias("dwell_s"))
 
 
 def idle_docks(movements: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,18 +57,20 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def write_table(df, name: str):
+def write_table(df, name: str, folders_by: Sequence[str] = ()):
     """Write ``df`` as Parquet under the checkpoint folder and return the table read back.
 
     For results that several later steps read: columnar, compressed, and with
-    known sizes for the optimizer.  The files stay until the checkpoint
-    folder is cleared, or until :func:`keep_last_table` removes them.
+    known sizes for the optimizer.  Rows that differ in ``folders_by`` lie in
+    folders of their own, so steps that want some of them read no others.  The
+    files stay until the checkpoint folder is cleared, or until
+    :func:`keep_last_table` removes them.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
     if (made := _made.get()) is not None:
         made.append(path)
-    df.write.parquet(path)
+    (df.write.partitionBy(*folders_by) if folders_by else df.write).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

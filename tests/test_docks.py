@@ -69,3 +69,57 @@ def test_idle_docks_keep_one_row_per_dock_and_day_on_the_way(spark, monkeypatch)
     rows = _trips()
     docks.idle_docks(spark.createDataFrame(rows, COLUMNS)).collect()
     assert [table.count() for table in kept] == [len({(u[0].date(), *u[5:]) for u in _uses(rows)})]
+
+
+def _traces(rows):
+    last, before = {}, {}
+    for use in _uses(rows):
+        at, departs, _, _, record, *dock = use
+        if departs and tuple(dock) in last and not last[tuple(dock)][1]:
+            arrived, _, _, _, previous, *_ = last[tuple(dock)]
+            before[record] = previous, int((at - arrived).total_seconds())
+        last[tuple(dock)] = use
+    found = set()
+    for record in {row[0] for row in rows}:
+        first, leg = record, 1
+        while first in before:
+            first, leg = before[first][0], leg + 1
+        found.add((record, first, leg, before.get(record, (None, None))[1]))
+    return found
+
+
+def test_bike_traces_match_a_plain_walk(spark):
+    rows = _trips(n=400)
+    got = docks.bike_traces(spark.createDataFrame(rows, COLUMNS)).select("record_id", "trace_id", "leg", "dwell_s").collect()
+    assert len(got) == 400 and set(map(tuple, got)) == _traces(rows)
+    assert max(row.leg for row in got) == 5
+
+
+def test_bike_traces_of_trips_without_an_id_and_of_no_trips(spark):
+    rows = [("r1", "201901", 1, 1, 1, 5, 7, 600, "2019-01-01T08:00:00Z"), (None, "201901", 2, 5, 7, 6, 7, 600, "2019-01-01T09:00:00Z"),
+            ("r3", "201901", 3, 6, 7, 5, 7, 600, "2019-01-01T10:00:00Z"), ("r4", "201901", 4, 5, 7, None, None, None, "2019-01-01T11:00:00Z")]
+    got = docks.bike_traces(spark.createDataFrame(rows, COLUMNS)).select("record_id", "trace_id", "leg", "dwell_s").collect()
+    assert set(map(tuple, got)) == {("r1", "r1", 1, None), (None, None, 1, None), ("r3", "r3", 1, 3000), ("r4", "r3", 2, 3000)}
+    assert docks.bike_traces(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_bike_traces_work_uses_out_once_and_keep_no_trip_longer_than_needed(spark, monkeypatch):
+    plans, kept, write = [], [], docks.write_table
+
+    def spy(df, *options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        kept.append(write(df, *options))
+        return kept[-1]
+
+    monkeypatch.setattr(docks, "write_table", spy)
+    rows = _trips(n=400)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that plans show what is reused before they run
+    try:
+        legs = {row.record_id: row.leg for row in docks.bike_traces(spark.createDataFrame(rows, COLUMNS)).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plans[0].count("Generate inline") == 2  # one for the time, one for the two uses of a trip
+    # Trip n of a trace knows 1, 2, 4, ... trips before it, and is left alone once that is all.
+    followers = [leg - 1 for leg in legs.values() if leg > 1]
+    assert [table.count() for table in kept] == [len(followers), *[
+        sum(before > reach for before in followers) for reach in (0, *(2 ** k for k in range(len(kept) - 2)))]]
