trips_with_station_names: trips are matched with changes of names, not with every snapshot entry

Symptom: trips_with_station_names shuffled each station's number and name from every snapshot several times to find those before a trip.
Evidence: over 2.4 million trips (0.09 GB) it wrote 658 MB of shuffle data and read 781 MB; the entries made up more than half.
Fix: snapshots are shuffled whole with three fields, and only each day's first entry and real changes of a name go on to the lookup by time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1204 s, shuffle 5.67 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5966 -> 5778 s, shuffle 33.36 -> 19.78 GB, spill 3.82 -> 1.31 GB, read 1.54 -> 1.54 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 1342 -> 1007 MB; with hot keys, at 1 GB of input CPU 1414 -> 1263 s, shuffle 5.51 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwise import storage, tables
@@ -178,8 +178,8 @@ SELECT r.request_id, r.number, r.at_ts, p.snapshot_ts, p.dock_bikes, p.dock_bike
 FROM availability_requests r LEFT JOIN pick p USING (request_id)"""
 
 
-def _published_before(movements: DataFrame, snapshots: DataFrame, ends: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """What each station's latest snapshot said before each time at which a trip used it.
+def _published_before(movements: DataFrame, entries: DataFrame, ends: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """What each station's latest entry said before each time at which a trip used it.
 
     One row per distinct (id, local_ts) of the trips' ``ends``.  Unplug times
     are whole hours, so there are at most stations x hours of them, however
@@ -188,7 +188,6 @@ def _published_before(movements: DataFrame, snapshots: DataFrame, ends: Sequence
     used = movements.select(*ends, "unplug_hourTime").distinct()
     pairs = with_local_time(used).select("local_ts", F.explode(F.array(*ends)).alias("id"))
     asked = pairs.where(F.col("id").isNotNull() & F.col("local_ts").isNotNull()).distinct()
-    entries = stations.latest_entries(snapshots, values, key="id", extra=())
     return asof.asof_latest(asked, entries, ["id"], "local_ts", "snapshot_ts", values)
 
 
@@ -199,7 +198,8 @@ def _trips_local(movements: DataFrame, ends: Sequence[str]) -> DataFrame:
 def trip_origin_availability(spark: SparkSession, root: str) -> DataFrame:
     """For each trip, the bikes its origin showed in the latest snapshot at or before the trip's local time."""
     movements = tables.movements(spark, root)
-    found = _published_before(movements, tables.snapshots(spark, root), ["idunplug_station"], ["dock_bikes"])
+    entries = stations.latest_entries(tables.snapshots(spark, root), ["dock_bikes"], key="id", extra=())
+    found = _published_before(movements, entries, ["idunplug_station"], ["dock_bikes"])
     trips = _trips_local(movements, ["idunplug_station"]).withColumnRenamed("idunplug_station", "id")
     return trips.join(found, ["id", "local_ts"], "left").select("record_id", "snapshot_ts", "dock_bikes")
 
@@ -218,12 +218,28 @@ SELECT t.record_id, best.snapshot_ts, b.dock_bikes FROM t LEFT JOIN best USING (
 LEFT JOIN byid b ON b.id = t.idunplug_station AND b.snapshot_ts = best.snapshot_ts"""
 
 
+def _name_changes(snapshots: DataFrame) -> DataFrame:
+    """Each station's first entry of a day, and those with another number or name than the entry before.
+
+    Names seldom change, so these few tell what was published at any time.
+    Snapshots move whole, with these fields only, and are taken apart where
+    their entries are compared.
+    """
+    fields = ["id", "number", "name"]
+    narrow = snapshots.select("_id", F.transform("stations", lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias("stations"))
+    entries = stations.latest_entries(narrow.repartition("_id"), ["number", "name"], key="id", extra=())
+    day = Window.partitionBy("id", F.to_date("snapshot_ts")).orderBy("snapshot_ts")
+    said = F.struct("number", "name")
+    return entries.select("id", "snapshot_ts", "number", "name", F.lag(said).over(day).alias("before")).where(
+        ~F.col("before").eqNullSafe(said)).drop("before")
+
+
 def trips_with_station_names(spark: SparkSession, root: str) -> DataFrame:
     """Origin and destination numbers and names as published in the latest snapshot before each trip."""
     movements = tables.movements(spark, root)
     ends = {"origin": "idunplug_station", "dest": "idplug_station"}
-    found = storage.materialize(_published_before(
-        movements, tables.snapshots(spark, root), list(ends.values()), ["number", "name"]).drop("snapshot_ts"))
+    changes = storage.materialize(_name_changes(tables.snapshots(spark, root)))
+    found = storage.materialize(_published_before(movements, changes, list(ends.values()), ["number", "name"]).drop("snapshot_ts"))
     trips = _trips_local(movements, list(ends.values()))
     for end, station in ends.items():
         trips = trips.join(found.select(F.col("id").alias(station), "local_ts", F.col("number").alias(f"{end}_number"),
